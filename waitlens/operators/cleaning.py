@@ -56,6 +56,17 @@ def label_lookup(df: DataFrame, labels: DataFrame, code: str = "indicator_code",
     return df.join(lookup, F.col(code) == F.col("_label_code"), "left").drop("_label_code")
 
 
+def with_hospital_key(raw: DataFrame, aliases: DataFrame, flag: str | None = None) -> DataFrame:
+    """Raw rows with their canonical `hospital_key` added (raw text columns untouched)."""
+    keyed = resolve_aliases(raw.withColumn("_name_key", entity_key("Hospital_Name")), aliases, "_name_key", "hospital_key", flag)
+    return keyed.drop("_name_key")
+
+
+def staged_raw_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The raw rows that reach staging (non-blank hospital key), with their key."""
+    return with_hospital_key(raw, aliases).filter(F.col("hospital_key") != "")
+
+
 def clean_extract(
     raw: DataFrame,
     aliases: DataFrame,

@@ -166,8 +166,9 @@ def detail_table(snapshot: DataFrame) -> DataFrame:
 
 def drill_through(mart: DataFrame, fact: DataFrame, min_wait: float = 4.0) -> DataFrame:
     """Fact rows behind the mart rows whose wait is above `min_wait`, each once."""
-    selected = mart.filter(c(WAIT) > F.lit(min_wait)).select("hospital_key", "reporting_period")
-    return fact.join(selected, ["hospital_key", "reporting_period"], "left_semi")
+    selected = mart.filter(c(WAIT) > F.lit(min_wait)).select(c("hospital_key").alias("_k"), c("reporting_period").alias("_p"))
+    cond = (c("hospital_key") == c("_k")) & (c("reporting_period") == c("_p"))
+    return fact.join(selected, cond, "left_semi")
 
 
 def slicer_domains(mart: DataFrame) -> DataFrame:
