@@ -50,22 +50,32 @@ def period(expr: str) -> str:
     return f"CASE {whens} END"
 
 
-NAME_KEY_SQL = f"regexp_replace(lower({utrim('Hospital_Name')}), '{_WS_CLASS}+', ' ', 'g')"
+def name_key(expr: str) -> str:
+    return f"regexp_replace(lower({utrim(expr)}), '{_WS_CLASS}+', ' ', 'g')"
 
-STAGING_CORE_SQL = f"""
+
+def display(expr: str) -> str:
+    return f"replace(replace({title(expr)}, 'Of ', 'of '), 'And ', 'and ')"
+
+
+def staging_core(source: str = "ed_wait_extract") -> str:
+    """Raw rows with their match key, canonical key, alias flag and parsed period."""
+    return f"""
 SELECT r.*, coalesce(a.canonical, r.name_key) AS hospital_key, a.canonical IS NOT NULL AS via_alias
 FROM (
-  SELECT e.*, {NAME_KEY_SQL} AS name_key,
+  SELECT e.*, {name_key('Hospital_Name')} AS name_key,
          {period('Reporting_Period')} AS period_date_p
-  FROM ed_wait_extract e
+  FROM {source} e
 ) r LEFT JOIN hospital_aliases a ON a.alias = r.name_key
 """
 
-# Staging plus the landing columns, before the blank-key filter.
-STAGING_ALL_SQL = f"""
+
+def staging_all(source: str = "ed_wait_extract") -> str:
+    """Staging plus the landing columns, before the blank-key filter."""
+    return f"""
 SELECT s.source_file, s.line_no, s.received_at,
        s.hospital_key,
-       replace(replace({title('s.hospital_key')}, 'Of ', 'of '), 'And ', 'and ') AS hospital_name,
+       {display('s.hospital_key')} AS hospital_name,
        {title(utrim('s.OH_Region'))} AS oh_region,
        {utrim('s.Peer_Group')} AS peer_group,
        coalesce(strftime(s.period_date_p, '%Y%m'), {utrim('s.Reporting_Period')}) AS reporting_period,
@@ -78,10 +88,13 @@ SELECT s.source_file, s.line_no, s.received_at,
             THEN {number("replace(coalesce(s.Pct_Within_Target, ''), '%', '')")} END AS pct_within_target,
        {number('s.Target_Hours')} AS target_hours,
        s.via_alias
-FROM ({STAGING_CORE_SQL}) s
+FROM ({staging_core(source)}) s
 LEFT JOIN indicator_labels l ON l.indicator_code = upper({utrim('s.Indicator_Code')})
 """
 
+
+STAGING_ALL_SQL = staging_all()
+
 STAGING_COLS = (
     "hospital_key, hospital_name, oh_region, peer_group, reporting_period, period_date, indicator_code, "
     "indicator_label, avg_hours, patient_volume, pct_within_target, target_hours"
