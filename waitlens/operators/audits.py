@@ -23,7 +23,7 @@ from waitlens.operators.cleaning import (
     resolve_aliases,
     staged_raw_rows,
 )
-from waitlens.operators.dedupe import FACT_ORDER, keep_best, rank_within
+from waitlens.operators.dedupe import fact_order, keep_best, rank_within
 from waitlens.operators.model import fact_table, valid_key_rows
 from waitlens.session import broadcast_if_small
 
@@ -114,7 +114,7 @@ def rejected_rows_quarantine(raw: DataFrame, aliases: DataFrame, labels: DataFra
     unparsed = keyed.filter(c("period_date").isNull()).select(
         "source_file", "line_no", F.lit("unparsed_period").alias("reason")
     )
-    order = list(FACT_ORDER) + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc()]
+    order = fact_order() + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc()]
     ranked = rank_within(valid_key_rows(keyed), config.FACT_KEY, order)
     superseded = ranked.filter(c("_rank") > 1).select("source_file", "line_no", F.lit("superseded").alias("reason"))
     return blank.unionByName(unparsed).unionByName(superseded)

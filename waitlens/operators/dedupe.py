@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 F_ = F.col
 
-# Order that picks the best submission of a natural key: most volume (missing
-# as 0), then most hours, then the remaining columns so that the choice is total.
-FACT_ORDER: tuple[Column, ...] = (
-    F.coalesce(F_("patient_volume"), F.lit(0.0)).desc_nulls_last(),
-    F_("avg_hours").desc_nulls_last(),
-    F_("pct_within_target").desc_nulls_last(),
-    F_("patient_volume").desc_nulls_last(),
-    F_("target_hours").asc_nulls_last(),
-    F_("oh_region").asc_nulls_last(),
-    F_("peer_group").asc_nulls_last(),
-    F_("period_date").asc_nulls_last(),
-)
+
+def fact_order() -> list[Column]:
+    """Order that picks the best submission of a natural key: most volume (missing
+    as 0), then most hours, then the remaining columns so that the choice is total."""
+    return [
+        F.coalesce(F_("patient_volume"), F.lit(0.0)).desc_nulls_last(),
+        F_("avg_hours").desc_nulls_last(),
+        F_("pct_within_target").desc_nulls_last(),
+        F_("patient_volume").desc_nulls_last(),
+        F_("target_hours").asc_nulls_last(),
+        F_("oh_region").asc_nulls_last(),
+        F_("peer_group").asc_nulls_last(),
+        F_("period_date").asc_nulls_last(),
+    ]
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

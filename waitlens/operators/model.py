@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waitlens import config
-from waitlens.operators.dedupe import FACT_ORDER, keep_best
+from waitlens.operators.dedupe import fact_order, keep_best
 
 c = F.col
 
@@ -26,7 +26,7 @@ def over_target_flag(value: str = "avg_hours", target: str = "target_hours"):
 
 def fact_table(staging: DataFrame) -> DataFrame:
     """Best submission per (hospital, period, indicator), flagged when above target."""
-    best = keep_best(valid_key_rows(staging), config.FACT_KEY, FACT_ORDER)
+    best = keep_best(valid_key_rows(staging), config.FACT_KEY, fact_order())
     return best.select(*[c(x) for x in config.STAGING_COLUMNS], over_target_flag().alias("over_target_flag"))
 
 

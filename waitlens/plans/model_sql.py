@@ -160,3 +160,37 @@ FROM ({CLEAN_STAGING_SQL}) WHERE period_date IS NOT NULL
 """
 
 DIM_INDICATOR_SQL = f"SELECT DISTINCT indicator_code, indicator_label, target_hours FROM ({CLEAN_STAGING_SQL})"
+
+
+def quality_report_from(staging_sql: str, fact_sql: str, mart_sql: str) -> str:
+    """The nine check rows over the given staging, fact and mart relations."""
+    return f"""
+WITH f AS ({fact_sql}), m AS ({mart_sql}), s AS ({staging_sql}),
+c AS (SELECT (SELECT count(*) FROM f) AS n_fact, (SELECT count(*) FROM m) AS n_mart, (SELECT count(*) FROM s) AS n_stg,
+             (SELECT count(*) FROM f WHERE avg_hours IS NULL) AS n_null,
+             (SELECT count(*) FROM f WHERE avg_hours IS NOT NULL AND (avg_hours < 0 OR avg_hours > 72)) AS n_hours_out,
+             (SELECT count(*) FROM (SELECT 1 FROM f GROUP BY hospital_key, reporting_period, indicator_code HAVING count(*) > 1)) AS n_dup,
+             (SELECT count(*) FROM f WHERE pct_within_target IS NOT NULL AND (pct_within_target < 0 OR pct_within_target > 100)) AS n_pct_out,
+             (SELECT count(*) FROM f WHERE period_date IS NULL) AS n_null_date),
+checks AS (
+  SELECT 1 AS check_order, 'row_count_fact' AS check_name, CASE WHEN n_fact >= 100 THEN 'PASS' ELSE 'FAIL' END AS status,
+         'fact_ed_wait rows=' || n_fact AS detail FROM c
+  UNION ALL SELECT 2, 'row_count_mart', CASE WHEN n_mart >= 50 THEN 'PASS' ELSE 'FAIL' END, 'mart_hospital_month rows=' || n_mart FROM c
+  UNION ALL SELECT 3, 'null_avg_hours_threshold',
+         CASE WHEN n_fact > 0 AND 100 * n_null <= 5 * n_fact THEN 'PASS' ELSE 'FAIL' END,
+         CASE WHEN n_fact > 0 THEN 'null avg_hours pct=' || CAST(((20000 * n_null + n_fact) // (2 * n_fact)) / 100.0 AS DOUBLE) END FROM c
+  UNION ALL SELECT 4, 'avg_hours_in_range', CASE WHEN n_hours_out = 0 THEN 'PASS' ELSE 'FAIL' END,
+         'out_of_range rows (not between 0 and 72)=' || n_hours_out FROM c
+  UNION ALL SELECT 5, 'no_duplicate_keys', CASE WHEN n_dup = 0 THEN 'PASS' ELSE 'FAIL' END, 'duplicate natural keys=' || n_dup FROM c
+  UNION ALL SELECT 6, 'pct_within_target_range', CASE WHEN n_pct_out = 0 THEN 'PASS' ELSE 'FAIL' END,
+         'pct_within_target outside 0-100=' || n_pct_out FROM c
+  UNION ALL SELECT 7, 'period_date_coverage', CASE WHEN n_null_date = 0 THEN 'PASS' ELSE 'FAIL' END, 'null period_date rows=' || n_null_date FROM c
+  UNION ALL SELECT 8, 'staging_to_fact_dedupe', CASE WHEN n_stg >= n_fact AND n_fact > 0 THEN 'PASS' ELSE 'FAIL' END,
+         'stg=' || n_stg || ' fact=' || n_fact || ' removed=' || (n_stg - n_fact) FROM c)
+SELECT CAST(check_order AS INTEGER) AS check_order, check_name, status, detail FROM checks
+UNION ALL
+SELECT 9, 'overall', CASE WHEN bool_and(status = 'PASS') THEN 'PASS' ELSE 'FAIL' END, NULL FROM checks
+"""
+
+
+QUALITY_REPORT_SQL = quality_report_from(CLEAN_STAGING_SQL, FACT_ED_WAIT_SQL, MART_HOSPITAL_MONTH_SQL)
