@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waitlens import config
 from waitlens.operators.dedupe import fact_order, keep_best
 
 c = F.col
 
+_TYPES = {"period_date": T.DateType(), "avg_hours": T.DoubleType(), "patient_volume": T.DoubleType(),
+          "pct_within_target": T.DoubleType(), "target_hours": T.DoubleType(), "over_target_flag": T.IntegerType()}
+STAGING_SCHEMA = T.StructType([T.StructField(n, _TYPES.get(n, T.StringType()), True) for n in config.STAGING_COLUMNS])
+FACT_SCHEMA = T.StructType([T.StructField(n, _TYPES.get(n, T.StringType()), True) for n in config.FACT_COLUMNS])
+MART_SCHEMA = T.StructType(
+    [T.StructField(n, T.DateType() if n == "period_date" else T.StringType(), True) for n in config.MART_GROUP]
+    + [T.StructField(m[0], T.DoubleType(), True) for m in config.MART_MEASURES]
+)
+
 
 def valid_key_rows(staging: DataFrame) -> DataFrame:
     """Rows that can enter the fact: parsed period, present code and key.

@@ -20,7 +20,7 @@ from waitlens.plans.model_sql import (
 
 _STG = f"(SELECT * FROM ({STAGING_ALL_SQL}) WHERE hospital_key <> '')"
 _CORE = f"(SELECT * FROM ({staging_core()}) WHERE hospital_key <> '')"
-_DUE = "(CAST(strptime(reporting_period || '01', '%Y%m%d') AS DATE) + INTERVAL 1 MONTH + INTERVAL 60 DAY)"
+_DUE = "(CAST(try_strptime(reporting_period || '01', '%Y%m%d') AS DATE) + INTERVAL 1 MONTH + INTERVAL 60 DAY)"
 
 HOSPITAL_NAME_RESOLUTION_SQL = f"""
 SELECT s.raw_name, coalesce(a.canonical, s.k) AS hospital_key, {display('coalesce(a.canonical, s.k)')} AS hospital_name,

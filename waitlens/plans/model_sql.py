@@ -194,3 +194,9 @@ SELECT 9, 'overall', CASE WHEN bool_and(status = 'PASS') THEN 'PASS' ELSE 'FAIL'
 
 
 QUALITY_REPORT_SQL = quality_report_from(CLEAN_STAGING_SQL, FACT_ED_WAIT_SQL, MART_HOSPITAL_MONTH_SQL)
+
+INCREMENTAL_FACT_UPSERT_SQL = FACT_ED_WAIT_SQL
+
+INCREMENTAL_FILE_INGEST_SQL = f"""
+SELECT source_file, count(*) AS rows_loaded, count(*) FILTER (WHERE hospital_key <> '') AS staged_rows
+FROM ({STAGING_ALL_SQL}) GROUP BY source_file"""
