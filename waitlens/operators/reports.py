@@ -309,3 +309,65 @@ def dashboard_request_kpis(requests: DataFrame, mart: DataFrame) -> DataFrame:
         F.when(rows > 0, F.try_divide(pick("_over"), rows)).alias("over_share"),
         rows.alias("rows"),
     )
+
+
+FIGURE_COLUMNS = ("figure", "period_date", "label", "position", "value", "value2")
+
+
+def _figure(df: DataFrame, figure: str, period_date=None, label=None, position=None, value=None, value2=None) -> DataFrame:
+    def lit_or(col, dtype):
+        return (col if col is not None else F.lit(None)).cast(dtype)
+
+    return df.select(
+        F.lit(figure).alias("figure"),
+        lit_or(period_date, "date").alias("period_date"),
+        lit_or(label, "string").alias("label"),
+        lit_or(position, "int").alias("position"),
+        lit_or(value, "double").alias("value"),
+        lit_or(value2, "double").alias("value2"),
+    )
+
+
+def _tiles(tiles: DataFrame, figure: str, names: list[str]) -> DataFrame:
+    stacked = tiles.select(F.inline(F.array(*[F.struct(F.lit(n).alias("label"), c(n).cast("double").alias("value")) for n in names])))
+    return _figure(stacked, figure, label=c("label"), value=c("value"))
+
+
+def preview_figures(mart: DataFrame, k: int = 12) -> DataFrame:
+    """Every figure of the static preview as one long table.
+
+    trend: monthly weighted wait (value) per period_date; longest_waits: the k
+    longest waits of the latest month (label = hospital, position 1 shortest);
+    kpi: latest-month tiles; region_bars: mean percent within target (value)
+    and mean wait (value2) per region, shortest wait first.
+    """
+    trend = wait_trend(mart)
+    top = top_k_waits(mart, k)
+    regions = region_breakdown(mart)
+    return (
+        _figure(trend, "trend", period_date=c("period_date"), value=c("avg_wait"))
+        .unionByName(_figure(top, "longest_waits", label=c("hospital_name"), position=c("position"), value=c(WAIT)))
+        .unionByName(_tiles(kpi_latest(mart), "kpi", ["trend_wait", "pct_within", "over_share", "rows"]))
+        .unionByName(_figure(regions, "region_bars", label=c("oh_region"), position=c("position"), value=c("within"), value2=c("wait")))
+    )
+
+
+def slice_view(mart: DataFrame, region: str, month: dt.date | str) -> DataFrame:
+    """One interactive dashboard view as a long table.
+
+    kpi: tiles of the chosen region and month; trend: monthly weighted wait
+    following the region filter only; ranking: the slice's hospitals by wait,
+    shortest first; detail: the slice's rows by wait, longest first, missing last.
+    """
+    snap = slice_region_month(mart, month, region)
+    trend_base = mart if region == config.ALL_REGIONS else mart.filter(c("oh_region") == F.lit(region))
+    ranking = with_position(snap.filter(c(WAIT).isNotNull()), [c(WAIT).asc(), c("hospital_key").asc(), c("oh_region").asc(), c("peer_group").asc()])
+    detail = with_position(snap, [c(WAIT).desc_nulls_last(), c("hospital_key").asc(), c("oh_region").asc(), c("peer_group").asc()])
+    return (
+        _tiles(kpi_tiles(snap), "kpi", ["avg_wait", "pct_within", "over_share", "rows"])
+        .unionByName(_figure(wait_trend(trend_base), "trend", period_date=c("period_date"), value=c("avg_wait")))
+        .unionByName(_figure(ranking, "ranking", label=c("hospital_name"), position=c("position"), value=c(WAIT)))
+        .unionByName(
+            _figure(detail, "detail", period_date=c("period_date"), label=c("hospital_name"), position=c("position"), value=c(WAIT), value2=c(PCT_LOW))
+        )
+    )

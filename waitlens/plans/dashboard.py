@@ -141,3 +141,13 @@ def region_peer_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_grain_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital-months split into several mart rows."""
     return reports.mart_grain_split(mart_of(spark, data_dir))
+
+
+def dashboard_preview_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the static dashboard preview: trend, longest waits, KPI tiles, region bars."""
+    return reports.preview_figures(mart_of(spark, data_dir))
+
+
+def dashboard_slice_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One interactive view for the chosen region and month: KPIs, regional trend, ranking and detail."""
+    return reports.slice_view(mart_of(spark, data_dir), SLICE_REGION, SUMMARY_MONTH)

@@ -62,3 +62,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    A small file with a single row group is read as one task; spreading it
+    lets every core clean rows. Large inputs already have many partitions and
+    are returned unchanged, so this never adds a shuffle where data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from waitlens.session import spread_if_narrow
+
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
 
@@ -56,15 +58,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+# Row-level landed tables; the others are lookups.
+ROW_TABLES = ("ed_wait_extract", "legacy_extract_lines")
+
+
 class Landing:
-    """The landed tables of one data folder."""
+    """The landed tables of one data folder.
+
+    Row-level tables read as fewer partitions than the cluster has cores are
+    spread first (see `spread_if_narrow`); `keep_order=True` reads them as stored.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, keep_order: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.keep_order = keep_order
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        df = read_table(self.spark, self.data_dir, name)
+        if name in ROW_TABLES and not self.keep_order:
+            df = spread_if_narrow(df)
+        return df
 
     @property
     def extract(self) -> DataFrame:
