@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.operators import model, quality
 from waitlens.operators.cleaning import clean_extract
-from waitlens.session import job_dir
+from waitlens.session import job_dir, run_concurrently
 from waitlens.sources.store import overwrite_table
 from waitlens.sources.tables import Landing
 
@@ -30,15 +30,29 @@ def mart_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_model_tables(spark: SparkSession, staging: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write staging once, then the three dimensions, fact and mart from the stored staging."""
-    tables = {"stg_ed_wait_times": overwrite_table(staging, f"{folder}/stg_ed_wait_times")}
-    stg = tables["stg_ed_wait_times"]
-    tables["dim_hospital"] = overwrite_table(model.dim_hospital(stg), f"{folder}/dim_hospital")
-    tables["dim_period"] = overwrite_table(model.dim_period(stg), f"{folder}/dim_period")
-    tables["dim_indicator"] = overwrite_table(model.dim_indicator(stg), f"{folder}/dim_indicator")
-    tables["fact_ed_wait"] = overwrite_table(model.fact_table(stg), f"{folder}/fact_ed_wait")
-    tables["mart_hospital_month"] = overwrite_table(model.mart_table(tables["fact_ed_wait"]), f"{folder}/mart_hospital_month")
-    return tables
+    """Write staging once, then the three dimensions and the fact and mart, as concurrent jobs over the stored staging."""
+    stg = overwrite_table(staging, f"{folder}/stg_ed_wait_times")
+
+    def fact_and_mart():
+        fact = overwrite_table(model.fact_table(stg), f"{folder}/fact_ed_wait")
+        return fact, overwrite_table(model.mart_table(fact), f"{folder}/mart_hospital_month")
+
+    (fact, mart), dim_h, dim_p, dim_i = run_concurrently(
+        [
+            fact_and_mart,
+            lambda: overwrite_table(model.dim_hospital(stg), f"{folder}/dim_hospital"),
+            lambda: overwrite_table(model.dim_period(stg), f"{folder}/dim_period"),
+            lambda: overwrite_table(model.dim_indicator(stg), f"{folder}/dim_indicator"),
+        ]
+    )
+    return {
+        "stg_ed_wait_times": stg,
+        "dim_hospital": dim_h,
+        "dim_period": dim_p,
+        "dim_indicator": dim_i,
+        "fact_ed_wait": fact,
+        "mart_hospital_month": mart,
+    }
 
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def run_concurrently(actions, max_workers: int = 4) -> list:
+    """Run independent Spark actions as concurrent jobs and return their results in order.
+
+    Small jobs (dimension tables, exports) then share the cluster instead of
+    running one after another; errors are raised after all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
+
+
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread an input read as fewer partitions than the cluster has cores.
 
@@ -73,3 +85,13 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small table of driver-side values built from literals, without Python workers."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(field.dataType).alias(field.name) for v, field in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs))).coalesce(1)
