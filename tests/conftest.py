@@ -25,11 +25,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", scratch + "/checkpoints")
         .config("waitlens.warehouse.dir", scratch + "/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(scratch + "/checkpoints")
     yield session
     session.stop()
 
