@@ -286,3 +286,32 @@ def late_resubmission_changes(raw: DataFrame, aliases: DataFrame, labels: DataFr
     return joined.select(
         *config.FACT_KEY, status.alias("status"), c("_e_hours").alias("early_hours"), c("avg_hours").alias("final_hours")
     ).filter(c("status").isNotNull())
+
+
+def feed_reconciliation(legacy_raw: DataFrame, raw: DataFrame, aliases: DataFrame, labels: DataFrame, first: str, last: str) -> DataFrame:
+    """Compare the fact built from the legacy feed with the extract's fact over the months both cover.
+
+    Both facts follow the same cleaning and selection rules; keys found on one
+    side only, equal rows and differing rows are reported with each side's hours.
+    """
+    def restricted(fact: DataFrame, prefix: str) -> DataFrame:
+        in_range = fact.filter(c("reporting_period").between(first, last))
+        return in_range.select(
+            *config.FACT_KEY,
+            *[c(col).alias(f"{prefix}{col}") for col in ("avg_hours", "patient_volume", "pct_within_target", "target_hours")],
+            F.lit(True).alias(f"{prefix}present"),
+        )
+
+    legacy = restricted(fact_table(clean_extract(legacy_raw, aliases, labels)), "l_")
+    extract = restricted(fact_table(clean_extract(raw, aliases, labels)), "x_")
+    joined = legacy.join(extract, list(config.FACT_KEY), "full_outer")
+    same = F.lit(True)
+    for col in ("avg_hours", "patient_volume", "pct_within_target", "target_hours"):
+        same = same & c(f"l_{col}").eqNullSafe(c(f"x_{col}"))
+    status = (
+        F.when(c("x_present").isNull(), "legacy_only")
+        .when(c("l_present").isNull(), "extract_only")
+        .when(same, "equal")
+        .otherwise("differ")
+    )
+    return joined.select(*config.FACT_KEY, status.alias("status"), c("l_avg_hours").alias("legacy_hours"), c("x_avg_hours").alias("extract_hours"))

@@ -11,6 +11,7 @@ from waitlens.operators.lookups import alias_chain_closure as close_alias_chains
 from waitlens.operators.model import fact_table
 from waitlens.plans.model import staging_of
 from waitlens.session import job_dir
+from waitlens.sources.fixed_width import scan_fixed_width
 from waitlens.sources.store import overwrite_table
 from waitlens.sources.tables import Landing
 
@@ -106,3 +107,14 @@ def as_of_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as it stood at a past moment."""
     land = Landing(spark, data_dir)
     return audits.fact_as_of(land.extract, land.aliases, land.labels, AS_OF_MOMENT)
+
+
+# The months covered by both the legacy feed and the extract.
+LEGACY_FIRST, LEGACY_LAST = "201801", "202112"
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the legacy fixed-width feed with the CSV extract over the months both cover."""
+    land = Landing(spark, data_dir)
+    legacy_raw = scan_fixed_width(land.legacy_lines)
+    return audits.feed_reconciliation(legacy_raw, land.extract, land.aliases, land.labels, LEGACY_FIRST, LEGACY_LAST)

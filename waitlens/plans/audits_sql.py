@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from waitlens.plans.files_sql import FIXED_WIDTH_SCAN_SQL
 from waitlens.plans.model_sql import (
     FACT_ED_WAIT_SQL,
     FACT_ORDER_SQL,
@@ -167,3 +168,20 @@ WHERE e.hospital_key IS NULL
 
 _AS_OF_SOURCE = "(SELECT * FROM ed_wait_extract WHERE received_at <= TIMESTAMP '2023-06-30 23:59:59')"
 AS_OF_FACT_SNAPSHOT_SQL = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_AS_OF_SOURCE)}) WHERE hospital_key <> ''")
+
+_LEGACY_RAW = (
+    "(SELECT NULL AS source_file, NULL AS line_no, NULL AS received_at, * EXCLUDE (source_file, line_no) "
+    f"FROM ({FIXED_WIDTH_SCAN_SQL}))"
+)
+_LEGACY_FACT = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_LEGACY_RAW)}) WHERE hospital_key <> ''")
+FEED_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT * FROM ({_LEGACY_FACT}) WHERE reporting_period BETWEEN '201801' AND '202112'),
+x AS (SELECT * FROM ({FACT_ED_WAIT_SQL}) WHERE reporting_period BETWEEN '201801' AND '202112')
+SELECT coalesce(l.hospital_key, x.hospital_key) AS hospital_key, coalesce(l.reporting_period, x.reporting_period) AS reporting_period,
+       coalesce(l.indicator_code, x.indicator_code) AS indicator_code,
+       CASE WHEN x.hospital_key IS NULL THEN 'legacy_only' WHEN l.hospital_key IS NULL THEN 'extract_only'
+            WHEN l.avg_hours IS NOT DISTINCT FROM x.avg_hours AND l.patient_volume IS NOT DISTINCT FROM x.patient_volume
+             AND l.pct_within_target IS NOT DISTINCT FROM x.pct_within_target AND l.target_hours IS NOT DISTINCT FROM x.target_hours
+            THEN 'equal' ELSE 'differ' END AS status,
+       l.avg_hours AS legacy_hours, x.avg_hours AS extract_hours
+FROM l FULL OUTER JOIN x ON l.hospital_key = x.hospital_key AND l.reporting_period = x.reporting_period AND l.indicator_code = x.indicator_code"""
