@@ -23,9 +23,9 @@ from waitlens.operators.cleaning import (
     resolve_aliases,
     staged_raw_rows,
 )
-from waitlens.operators.dedupe import fact_order, keep_best, rank_within
+from waitlens.operators.dedupe import fact_order, keep_best
 from waitlens.operators.model import fact_table, valid_key_rows
-from waitlens.session import broadcast_if_small
+from waitlens.session import broadcast_if_small, storage_root
 
 c = F.col
 LANDING = ("source_file", "line_no", "received_at")
@@ -106,17 +106,24 @@ def rejected_rows_quarantine(raw: DataFrame, aliases: DataFrame, labels: DataFra
     """Every landed row that does not become the kept fact row of its key, with the reason.
 
     Among identical candidate rows the copy that landed first wins, so exactly
-    one landed row stands behind each fact row.
+    one landed row stands behind each fact row. The winner of each key is
+    picked with the pre-limited keep-best selection and the losers are found
+    with an anti-join on a row id, so no key's rows are ever sorted in one task.
     """
-    rows = staged_with_landing(raw, aliases, labels)
+    storage_root(raw.sparkSession)
+    # Row ids depend on partitioning, so they are fixed by a checkpoint before their two uses.
+    rows = staged_with_landing(raw, aliases, labels).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     blank = rows.filter(c("hospital_key") == "").select("source_file", "line_no", F.lit("blank_hospital").alias("reason"))
     keyed = rows.filter(c("hospital_key") != "")
     unparsed = keyed.filter(c("period_date").isNull()).select(
         "source_file", "line_no", F.lit("unparsed_period").alias("reason")
     )
-    order = fact_order() + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc()]
-    ranked = rank_within(valid_key_rows(keyed), config.FACT_KEY, order)
-    superseded = ranked.filter(c("_rank") > 1).select("source_file", "line_no", F.lit("superseded").alias("reason"))
+    candidates = valid_key_rows(keyed)
+    order = fact_order() + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc(), c("_row").asc()]
+    winners = keep_best(candidates, config.FACT_KEY, order).select("_row")
+    superseded = candidates.join(winners, "_row", "left_anti").select(
+        "source_file", "line_no", F.lit("superseded").alias("reason")
+    )
     return blank.unionByName(unparsed).unionByName(superseded)
 
 
