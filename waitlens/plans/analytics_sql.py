@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytic jobs, over the landed tables."""
+"""Test SQL (DuckDB dialect) stating what each job returns, over the landed tables; the tests compare the jobs with it."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model tables, used to test the Spark jobs.
+"""Test SQL (DuckDB dialect) for the model tables, stating what each job returns; the tests compare the jobs with it.
 
 Each constant is a complete SELECT over the landed tables registered as views
 under their own names (ed_wait_extract, hospital_aliases, indicator_labels).
