@@ -23,7 +23,7 @@ from waitlens.operators.cleaning import (
     resolve_aliases,
     staged_raw_rows,
 )
-from waitlens.operators.dedupe import fact_order, keep_best
+from waitlens.operators.dedupe import best_row_struct, fact_order, keep_best
 from waitlens.operators.model import fact_table, valid_key_rows
 from waitlens.session import broadcast_if_small, storage_root
 
@@ -272,26 +272,24 @@ def fact_as_of(raw: DataFrame, aliases: DataFrame, labels: DataFrame, moment) ->
 
 
 def late_resubmission_changes(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fact rows that arrivals after the reporting deadline created or changed."""
-    staged = clean_extract(raw, aliases, labels, keep=("received_at",))
-    final = fact_table(staged.drop("received_at"))
-    early_rows = staged.filter(c("period_date").isNotNull() & (c("received_at") <= due_at())).drop("received_at")
-    early = fact_table(early_rows).select(
-        *config.FACT_KEY,
-        c("avg_hours").alias("_e_hours"),
-        c("patient_volume").alias("_e_vol"),
-        c("pct_within_target").alias("_e_pct"),
-        F.lit(True).alias("_early"),
-    )
-    joined = final.join(early, list(config.FACT_KEY), "left")
-    same = (
-        c("avg_hours").eqNullSafe(c("_e_hours"))
-        & c("patient_volume").eqNullSafe(c("_e_vol"))
-        & c("pct_within_target").eqNullSafe(c("_e_pct"))
+    """Fact rows that arrivals after the reporting deadline created or changed.
+
+    One aggregation finds, per key, the best row over all arrivals and the best
+    row over arrivals by the deadline (MIN over a struct ordered like the fact),
+    so the rows are cleaned once and each key is reduced on the map side.
+    """
+    staged = valid_key_rows(clean_extract(raw, aliases, labels, keep=("received_at",)))
+    payload = ["avg_hours", "patient_volume", "pct_within_target"]
+    row = best_row_struct(payload)
+    best = staged.groupBy(*config.FACT_KEY).agg(
+        F.min(row).alias("_final"), F.min(F.when(c("received_at") <= due_at(), row)).alias("_early")
     )
+    same = F.lit(True)
+    for p in payload:
+        same = same & c(f"_final.{p}").eqNullSafe(c(f"_early.{p}"))
     status = F.when(c("_early").isNull(), "late_only").when(~same, "changed")
-    return joined.select(
-        *config.FACT_KEY, status.alias("status"), c("_e_hours").alias("early_hours"), c("avg_hours").alias("final_hours")
+    return best.select(
+        *config.FACT_KEY, status.alias("status"), c("_early.avg_hours").alias("early_hours"), c("_final.avg_hours").alias("final_hours")
     ).filter(c("status").isNotNull())
 
 

@@ -40,3 +40,29 @@ def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "_rank") -> DataFrame:
     """Add a 1-based row number within each key under `order`."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def fact_order_key() -> list[Column]:
+    """Fields whose ascending struct order is `fact_order()`: the smallest struct is the best row.
+
+    Used with MIN over a struct, which aggregates partially on the map side.
+    """
+    def nulls_last(name: str, descending: bool = False) -> list[Column]:
+        return [F_(name).isNull(), -F_(name) if descending else F_(name)]
+
+    return (
+        [-F.coalesce(F_("patient_volume"), F.lit(0.0))]
+        + nulls_last("avg_hours", True)
+        + nulls_last("pct_within_target", True)
+        + nulls_last("patient_volume", True)
+        + nulls_last("target_hours")
+        + nulls_last("oh_region")
+        + nulls_last("peer_group")
+        + nulls_last("period_date")
+    )
+
+
+def best_row_struct(payload: Sequence[str]) -> Column:
+    """A struct of the order fields followed by `payload`; MIN of it picks the best row's payload."""
+    keys = [k.alias(f"_k{i}") for i, k in enumerate(fact_order_key())]
+    return F.struct(*keys, *[F_(p) for p in payload])

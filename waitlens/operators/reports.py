@@ -11,7 +11,7 @@ from waitlens import config
 from waitlens.functions import measures as M
 from waitlens.functions.text import utrim
 from waitlens.operators.ordering import with_position
-from waitlens.session import broadcast_if_small
+from waitlens.session import broadcast_if_small, storage_root
 
 c = F.col
 WAIT, VOL = "avg_wait_physician_hrs", "volume_physician_assess"
@@ -251,6 +251,9 @@ def dashboard_request_kpis(requests: DataFrame, mart: DataFrame) -> DataFrame:
     per month; each request then joins one pre-aggregated row, so the work
     does not grow with requests x hospitals.
     """
+    # The mart feeds five lookups; it is materialised once (it is far smaller than the raw rows).
+    storage_root(mart.sparkSession)
+    mart = mart.checkpoint(eager=True)
     both = c(WAIT).isNotNull() & c(VOL).isNotNull()
     parts = [
         F.sum(F.when(both, c(WAIT) * c(VOL))).alias("_wv"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waitlens import config
 from waitlens.operators.model import phys_rows
-from waitlens.session import broadcast_if_small
+from waitlens.session import broadcast_if_small, storage_root
 
 c = F.col
 
@@ -64,7 +64,9 @@ def approx_distinct_hospitals(staging: DataFrame, rsd: float = 0.01) -> DataFram
 
 def wait_anomaly_flags(fact: DataFrame, threshold: float = ANOMALY_Z) -> DataFrame:
     """Hospital-months whose wait is far from the hospital's own median, by robust z-score."""
-    rows = phys_rows(fact).filter(c("avg_hours").isNotNull()).select("hospital_key", "reporting_period", "avg_hours")
+    storage_root(fact.sparkSession)
+    # Read three times below, so the one-per-hospital-month rows are checkpointed once.
+    rows = phys_rows(fact).filter(c("avg_hours").isNotNull()).select("hospital_key", "reporting_period", "avg_hours").checkpoint(eager=True)
     med = rows.groupBy("hospital_key").agg(F.median("avg_hours").alias("med"))
     dev = rows.join(med, "hospital_key")
     mad = dev.groupBy("hospital_key").agg(F.median(F.abs(c("avg_hours") - c("med"))).alias("mad"))
