@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from waitlens import config
 from waitlens.operators import model, quality, reports
@@ -129,3 +130,25 @@ def test_empty_tables_fail_the_count_checks(spark, tables):
     status = {name: st for _, name, st, _ in quality.check_rows(quality.quality_counts(stg, fact, mart))}
     assert [status[n] for n in ("row_count_fact", "row_count_mart", "null_avg_hours_threshold", "staging_to_fact_dedupe")] == ["FAIL"] * 4
     assert all(status[n] == "PASS" for n in ("avg_hours_in_range", "no_duplicate_keys", "pct_within_target_range", "period_date_coverage"))
+
+
+def test_checks_four_to_seven_fail_on_bad_tables(spark, tables):
+    """A fact with out-of-range values, a repeated key and a missing date, made up for the test."""
+    stg, fact, mart = tables
+    bad = fact.limit(1).withColumns(
+        {"avg_hours": F.lit(80.0), "pct_within_target": F.lit(150.0), "period_date": F.lit(None).cast("date")}
+    )
+    broken = fact.unionByName(bad).unionByName(bad)
+    status = {name: (st, detail) for _, name, st, detail in quality.check_rows(quality.quality_counts(stg, broken, mart))}
+    assert status["avg_hours_in_range"] == ("FAIL", "out_of_range rows (not between 0 and 72)=2")
+    assert status["no_duplicate_keys"] == ("FAIL", "duplicate natural keys=1")
+    assert status["pct_within_target_range"] == ("FAIL", "pct_within_target outside 0-100=2")
+    assert status["period_date_coverage"] == ("FAIL", "null period_date rows=2")
+
+
+def test_null_share_of_exactly_five_percent_passes(spark, tables):
+    stg, fact, mart = tables
+    counts = dict(quality.quality_counts(stg, fact, mart))
+    counts.update(fact_rows=100, null_hours=5, staging_rows=100)
+    status = {name: (st, detail) for _, name, st, detail in quality.check_rows(counts)}
+    assert status["null_avg_hours_threshold"] == ("PASS", "null avg_hours pct=5.0")
