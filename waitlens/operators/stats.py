@@ -24,24 +24,21 @@ def known_code_hours(fact: DataFrame) -> DataFrame:
 def exact_wait_percentiles(fact: DataFrame) -> DataFrame:
     """Per indicator and month: n, and the smallest values with at least 50% / 90% of values at or below.
 
-    The k-th smallest value is found with a row number inside each group, where
-    k = ceil(p * n) is computed in integers so no rounding can move it.
+    Rows are first counted per distinct value (a partial aggregation), so the
+    running counts are taken over a group's distinct values, not its rows. The
+    k-th smallest value, k = ceil(p * n) in integers, is the first value whose
+    running count reaches k.
     """
-    rows = known_code_hours(fact)
     group = ["indicator_code", "reporting_period"]
-    w = Window.partitionBy(*group)
-    ranked = rows.select(
-        *group,
-        "avg_hours",
-        F.row_number().over(w.orderBy("avg_hours")).alias("_i"),
-        F.count(F.lit(1)).over(w).alias("n"),
-    )
+    counts = known_code_hours(fact).groupBy(*group, "avg_hours").agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(*group).orderBy("avg_hours").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumns({"_cum": F.sum("_c").over(running), "n": F.sum("_c").over(Window.partitionBy(*group))})
     k50 = F.floor((c("n") + 1) / 2)
     k90 = F.floor((c("n") * 9 + 9) / 10)
     return ranked.groupBy(*group).agg(
         F.max("n").alias("n"),
-        F.max(F.when(c("_i") == k50, c("avg_hours"))).alias("p50"),
-        F.max(F.when(c("_i") == k90, c("avg_hours"))).alias("p90"),
+        F.min(F.when(c("_cum") >= k50, c("avg_hours"))).alias("p50"),
+        F.min(F.when(c("_cum") >= k90, c("avg_hours"))).alias("p90"),
     )
 
 
