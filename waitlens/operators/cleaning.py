@@ -7,6 +7,7 @@ broadcast when their size has been checked. No row leaves its partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +35,39 @@ def clean_code(c: str | Column) -> Column:
     return F.upper(utrim(blank_if_null(c)))
 
 
-def resolve_aliases(df: DataFrame, aliases: DataFrame, key: str, out: str, flag: str | None = None) -> DataFrame:
+def alias_lookup(aliases: DataFrame) -> DataFrame:
+    """The alias table as a join side, marked for broadcast only if its size check passes."""
+    lookup = aliases.select(F.col("alias").alias("_alias_key"), F.col("canonical").alias("_canonical"))
+    return broadcast_if_small(lookup, ALIAS_BROADCAST_MAX_ROWS)
+
+
+def labels_lookup(labels: DataFrame, out: str = "indicator_label") -> DataFrame:
+    """The label table as a join side, marked for broadcast only if its size check passes."""
+    lookup = labels.select(F.col("indicator_code").alias("_label_code"), F.col("indicator_label").alias(out))
+    return broadcast_if_small(lookup, LABEL_BROADCAST_MAX_ROWS)
+
+
+@dataclass
+class Lookups:
+    """Lookup join sides whose size was checked once, for jobs that clean many batches."""
+
+    aliases: DataFrame
+    labels: DataFrame
+
+    @classmethod
+    def checked(cls, aliases: DataFrame, labels: DataFrame) -> "Lookups":
+        return cls(alias_lookup(aliases), labels_lookup(labels))
+
+
+def resolve_aliases(
+    df: DataFrame, aliases: DataFrame, key: str, out: str, flag: str | None = None, lookup: DataFrame | None = None
+) -> DataFrame:
     """Replace `key` by its canonical form when it equals an alias exactly (one hop).
 
     Unknown keys pass through unchanged. Alias values are unique, so the left
-    join never multiplies rows.
+    join never multiplies rows. `lookup` is a join side prepared by `alias_lookup`.
     """
-    lookup = aliases.select(F.col("alias").alias("_alias_key"), F.col("canonical").alias("_canonical"))
-    lookup = broadcast_if_small(lookup, ALIAS_BROADCAST_MAX_ROWS)
+    lookup = lookup if lookup is not None else alias_lookup(aliases)
     joined = df.join(lookup, F.col(key) == F.col("_alias_key"), "left")
     extra = {out: F.coalesce(F.col("_canonical"), F.col(key))}
     if flag:
@@ -49,16 +75,17 @@ def resolve_aliases(df: DataFrame, aliases: DataFrame, key: str, out: str, flag:
     return joined.withColumns(extra).drop("_alias_key", "_canonical")
 
 
-def label_lookup(df: DataFrame, labels: DataFrame, code: str = "indicator_code", out: str = "indicator_label") -> DataFrame:
+def label_lookup(
+    df: DataFrame, labels: DataFrame, code: str = "indicator_code", out: str = "indicator_label", lookup: DataFrame | None = None
+) -> DataFrame:
     """Add the indicator label; an unknown code keeps its row with a NULL label."""
-    lookup = labels.select(F.col("indicator_code").alias("_label_code"), F.col("indicator_label").alias(out))
-    lookup = broadcast_if_small(lookup, LABEL_BROADCAST_MAX_ROWS)
+    lookup = lookup if lookup is not None else labels_lookup(labels, out)
     return df.join(lookup, F.col(code) == F.col("_label_code"), "left").drop("_label_code")
 
 
-def with_hospital_key(raw: DataFrame, aliases: DataFrame, flag: str | None = None) -> DataFrame:
+def with_hospital_key(raw: DataFrame, aliases: DataFrame, flag: str | None = None, lookup: DataFrame | None = None) -> DataFrame:
     """Raw rows with their canonical `hospital_key` added (raw text columns untouched)."""
-    keyed = resolve_aliases(raw.withColumn("_name_key", entity_key("Hospital_Name")), aliases, "_name_key", "hospital_key", flag)
+    keyed = resolve_aliases(raw.withColumn("_name_key", entity_key("Hospital_Name")), aliases, "_name_key", "hospital_key", flag, lookup)
     return keyed.drop("_name_key")
 
 
@@ -74,11 +101,13 @@ def clean_extract(
     keep: Sequence[str] = (),
     drop_blank: bool = True,
     alias_flag: str | None = None,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Typed staging rows from the nine raw text columns.
 
     `keep` names extra input columns (such as landing columns) to carry along.
     With `drop_blank` rows whose hospital key is '' are removed, as staging does.
+    `lookups` passes join sides already size-checked (see `Lookups.checked`).
     """
     r = F.col
     base = raw.select(
@@ -94,10 +123,10 @@ def clean_extract(
         within(parse_percent(r("Pct_Within_Target")), *config.PERCENT_RANGE).alias("pct_within_target"),
         coerce_number(r("Target_Hours")).alias("target_hours"),
     )
-    keyed = resolve_aliases(base, aliases, "_name_key", "hospital_key", alias_flag)
+    keyed = resolve_aliases(base, aliases, "_name_key", "hospital_key", alias_flag, lookups.aliases if lookups else None)
     if drop_blank:
         keyed = keyed.filter(F.col("hospital_key") != "")
-    labelled = label_lookup(keyed, labels)
+    labelled = label_lookup(keyed, labels, lookup=lookups.labels if lookups else None)
     flag = [alias_flag] if alias_flag else []
     return labelled.select(
         *[r(c) for c in keep],
