@@ -267,7 +267,9 @@ def submission_latency(raw: DataFrame, aliases: DataFrame, labels: DataFrame) ->
 
 def fact_as_of(raw: DataFrame, aliases: DataFrame, labels: DataFrame, moment) -> DataFrame:
     """The fact as it stood at `moment`, from the rows landed by then."""
-    landed = raw.filter(c("received_at") <= F.lit(moment).cast("timestamp_ntz"))
+    # Landing times carry no zone; comparing against text keeps the session's time zone out of it.
+    text = moment.isoformat(sep=" ") if hasattr(moment, "isoformat") else str(moment)
+    landed = raw.filter(c("received_at") <= F.lit(text).cast("timestamp_ntz"))
     return fact_table(clean_extract(landed, aliases, labels))
 
 
