@@ -10,7 +10,6 @@ a machine-local folder is not visible to the executors.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +49,6 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/{job}"
 
 
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, unique folder for one run of a job (for inputs it prepares itself)."""
-    return f"{storage_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark a lookup for broadcast only after checking that it has at most `max_rows` rows.
 
