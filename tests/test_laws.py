@@ -80,3 +80,13 @@ def test_fixed_width_round_trip(spark, sf_small):
         *[utrim(F.substring(blank_if_null(name), 1, end - start)).alias(name) for name, start, end in config.FIXED_WIDTH_LAYOUT]
     )
     assert rows(scanned) == rows(cut)
+
+
+def test_distributed_positions_match_a_sorted_list(spark):
+    from waitlens.operators.ordering import with_position
+
+    values = [((i * 7919) % 101, f"k{i:04d}") for i in range(1000)]
+    df = spark.createDataFrame(values, "v int, k string").repartition(7)
+    got = {r.k: r.position for r in with_position(df, [F.col("v").desc(), F.col("k").asc()]).collect()}
+    expected = {k: i + 1 for i, (_, k) in enumerate(sorted(values, key=lambda t: (-t[0], t[1])))}
+    assert got == expected
