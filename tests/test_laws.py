@@ -90,3 +90,17 @@ def test_distributed_positions_match_a_sorted_list(spark):
     got = {r.k: r.position for r in with_position(df, [F.col("v").desc(), F.col("k").asc()]).collect()}
     expected = {k: i + 1 for i, (_, k) in enumerate(sorted(values, key=lambda t: (-t[0], t[1])))}
     assert got == expected
+
+
+def test_fixed_width_and_its_csv_give_the_same_staging(spark, sf_small):
+    from waitlens.sources.extracts import load_extract
+    from waitlens.sources.fixed_width import fixed_width_to_csv
+
+    land = Landing(spark, sf_small)
+    folder = tempfile.mkdtemp(prefix="waitlens-both-")
+    land.legacy_lines.select("line").write.mode("overwrite").option("lineSep", "\n").text(folder + "/dat")
+    written = fixed_width_to_csv(land.legacy_lines, folder + "/csv")
+    from_text = clean_extract(load_extract(spark, folder + "/dat", "fixed-width"), land.aliases, land.labels)
+    from_csv = clean_extract(load_extract(spark, folder + "/csv", "csv"), land.aliases, land.labels)
+    assert written == load_extract(spark, folder + "/csv", "csv").count()
+    assert rows(from_text) == rows(from_csv)
