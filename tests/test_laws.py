@@ -104,3 +104,17 @@ def test_fixed_width_and_its_csv_give_the_same_staging(spark, sf_small):
     from_csv = clean_extract(load_extract(spark, folder + "/csv", "csv"), land.aliases, land.labels)
     assert written == load_extract(spark, folder + "/csv", "csv").count()
     assert rows(from_text) == rows(from_csv)
+
+
+def test_full_refresh_twice_gives_the_same_tables(spark, sf_small):
+    from waitlens.plans.refresh import full_refresh
+
+    land = Landing(spark, sf_small)
+    warehouse = tempfile.mkdtemp(prefix="waitlens-refresh-")
+    first = full_refresh(spark, land.extract.select(*config.RAW_COLUMNS), land.aliases, land.labels, warehouse)
+    first_rows = {name: rows(t) for name, t in first.tables.items()}
+    first_checks = rows(first.checks)
+    second = full_refresh(spark, land.extract.select(*config.RAW_COLUMNS), land.aliases, land.labels, warehouse)
+    assert {name: rows(t) for name, t in second.tables.items()} == first_rows
+    assert rows(second.checks) == first_checks
+    assert second.exit_code == first.exit_code
