@@ -48,19 +48,19 @@ def words_of(text) -> F.Column:
 
 
 def template_pairs(spark, notice_share: float) -> DataFrame:
-    """Word pairs of all templates: `pair`, `position`, `template`, `label`, `phrase`, `slack` (words a notice may gain or lose), `needed` (pairs), `pairs`.
+    """Word pairs of all templates: `first`, `second`, `position`, `template`, `label`, `phrase`, `slack` (words a notice may gain or lose), `needed` (pairs), `pairs`.
 
     Pairs of short words alone are left out of long notices, as they stand in any text.
     """
     rows = []
     for number, (wording, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
         words = wording.split()
-        pairs = [(f"{a} {b}", i) for i, (a, b) in enumerate(zip(words, words[1:])) if len(words) < 5 or max(len(a), len(b)) > 4]
+        pairs = [(a, b, i) for i, (a, b) in enumerate(zip(words, words[1:])) if len(words) < 5 or max(len(a), len(b)) > 4]
         exact = len(words) < 5
         needed = len(pairs) if exact else max(3, round(notice_share * len(pairs)))
-        rows += [(pair, i, number, label, number < len(PHRASES), 0 if exact else 3, needed, len(pairs)) for pair, i in pairs]
-    schema = "pair string, position int, template int, label string, phrase boolean, slack int, needed int, pairs int"
-    return spark.createDataFrame(rows, schema) if not rows else literal_rows(spark, rows, spark.createDataFrame([], schema).schema)
+        rows += [(a, b, i, number, label, number < len(PHRASES), 0 if exact else 3, needed, len(pairs)) for a, b, i in pairs]
+    schema = "first string, second string, position int, template int, label string, phrase boolean, slack int, needed int, pairs int"
+    return literal_rows(spark, rows, spark.createDataFrame([], schema).schema)
 
 
 def find_licenses(docs: DataFrame, notice_share: float = 0.5) -> DataFrame:
@@ -76,10 +76,11 @@ def find_licenses(docs: DataFrame, notice_share: float = 0.5) -> DataFrame:
     get the same result; other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    pairs = F.transform(F.col("words"), lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
-    placed = texts.select("doc_id", "version", words_of(F.col("text")).alias("words")).select("doc_id", "version", F.posexplode(pairs).alias("at", "found"))
-    templates = template_pairs(docs.sparkSession, notice_share).withColumn("hash", F.xxhash64("pair"))
-    hits = placed.withColumn("hash", F.xxhash64("found")).join(F.broadcast(templates), "hash").where("found = pair")
+    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
+    placed = texts.select("doc_id", "version", words_of(F.col("text")).alias("words"))
+    placed = placed.select("doc_id", "version", F.posexplode(pairs).alias("at", "pair")).select("doc_id", "version", "at", "pair.*")
+    templates = template_pairs(docs.sparkSession, notice_share).withColumn("hash", F.xxhash64("first", "second"))
+    hits = placed.withColumn("hash", F.xxhash64("word", "next")).join(F.broadcast(templates), "hash").where("word = first and next = second")
     source, same = ["doc_id", "version"], ["template", "label", "phrase", "slack", "needed", "pairs"]
     bit = F.expr("shiftleft(1L, position)")
     votes = hits.groupBy(*source, *same, (F.col("at") - F.col("position")).alias("diagonal")).agg(F.bit_or(bit).alias("covered"))
