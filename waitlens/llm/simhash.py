@@ -28,6 +28,8 @@ from waitlens.llm.storage import write_table
 
 BITS = 64
 SEED = 42
+# Filing a fingerprint under one more key, which is shuffled and sorted, costs about as much as comparing this many pairs.
+COMPARISONS_PER_PROBE = 10
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -114,7 +116,7 @@ def thresholds(total: int, p: np.ndarray, partitions: list[list[int]], max_bits:
         cost = [0.0]
         for t in range(max_bits + 1):
             probes = sum(comb(len(part), d) for d in range(t + 1)) if t <= len(part) else float("inf")
-            cost.append(total * probes + total * total / 2 * apart[: t + 1].sum())
+            cost.append(COMPARISONS_PER_PROBE * total * probes + total * total / 2 * apart[: t + 1].sum())
         nxt: dict[int, tuple[float, list[int]]] = {}
         for used, (so_far, chosen) in best.items():
             for more, c in enumerate(cost[: max_bits + 2 - used]):
