@@ -50,7 +50,7 @@ def test_review_sample_covers_every_region(spark, sf_medium):
     sample = analytics.review_sample(spark, sf_medium)
     regions = {r.oh_region for r in fact.select("oh_region").distinct().collect()}
     got = sample.groupBy("oh_region").agg(F.count(F.lit(1)).alias("n"), F.min("sample_weight").alias("w")).collect()
-    assert {r.oh_region for r in got} <= regions
+    assert {r.oh_region for r in got} == regions
     assert all(r.w >= 1.0 for r in got)
     assert sample.join(fact, ["hospital_key", "reporting_period", "indicator_code"], "left_anti").count() == 0
     assert sample.count() == analytics.review_sample(spark, sf_medium).count()

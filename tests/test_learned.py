@@ -81,3 +81,10 @@ def test_alias_chains_and_cycles(spark):
         "s": (None, None, True),
         "p": ("q", 1, False),
     }
+
+
+def test_long_alias_chain_resolves(spark):
+    chain = spark.range(1500).selectExpr("concat('h', id) as alias", "concat('h', id + 1) as canonical")
+    got = {r.alias: r for r in alias_chain_closure(chain).collect()}
+    assert (got["h0"].final_canonical, got["h0"].hops, got["h0"].cycle) == ("h1500", 1500, False)
+    assert all(r.final_canonical == "h1500" for r in got.values())

@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from waitlens.operators import model
+from waitlens.plans import dashboard
 from waitlens.plans.model import staging_of
 
 
@@ -34,3 +35,17 @@ def test_mart_adds_one_aggregation_shuffle(spark, sf_small):
     before = plan_text(fact).count("Exchange hashpartitioning")
     after = plan_text(model.mart_table(fact)).count("Exchange hashpartitioning")
     assert after - before <= 1
+
+
+def test_month_is_filtered_before_the_best_rows_are_chosen(spark, sf_small):
+    plan = dashboard.slice_region_month(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("202303") > plan.rindex("Window")
+
+
+def test_detail_table_order_and_columns(spark, sf_small):
+    table = dashboard.detail_table(spark, sf_small)
+    assert table.columns == ["Hospital", "Region", "Wait (hrs)", "Low-urgency LOS (hrs)", "% within target", "Volume"]
+    waits = [r["Wait (hrs)"] for r in table.collect()]
+    reported = [w for w in waits if w is not None]
+    assert reported == sorted(reported, reverse=True) != []
+    assert waits[: len(reported)] == reported, "missing waits come last"

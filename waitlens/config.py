@@ -20,8 +20,6 @@ RAW_COLUMNS = (
     "Target_Hours",
 )
 
-# Landing columns carried next to the nine text columns.
-LANDING_COLUMNS = ("source_file", "line_no", "received_at")
 
 # Legacy fixed-width record: (field, zero-based start, end), 133 characters.
 FIXED_WIDTH_LAYOUT = (
@@ -43,7 +41,6 @@ LOW_CODE = "LOS_LOW_URGENCY"
 HIGH_CODE = "LOS_HIGH_URGENCY"
 ADMITTED_CODE = "LOS_ADMITTED"
 INDICATOR_CODES = (WAIT_CODE, LOW_CODE, HIGH_CODE, ADMITTED_CODE)
-INDICATOR_TARGETS = {WAIT_CODE: 2.0, LOW_CODE: 4.0, HIGH_CODE: 8.0, ADMITTED_CODE: 8.0}
 
 # Wide mart layout: (output column, indicator code, fact column), in column order.
 MART_MEASURES = (

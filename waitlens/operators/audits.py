@@ -15,7 +15,6 @@ from waitlens.functions.numbers import coerce_number, is_blank, parse_percent
 from waitlens.functions.periods import month_start, parse_period, period_key
 from waitlens.functions.text import blank_if_null, display_name, entity_key, utrim
 from waitlens.operators.cleaning import (
-    LABEL_BROADCAST_MAX_ROWS,
     clean_code,
     clean_extract,
     clean_peer_group,
@@ -25,7 +24,7 @@ from waitlens.operators.cleaning import (
 )
 from waitlens.operators.dedupe import best_row_struct, fact_order, keep_best
 from waitlens.operators.model import fact_table, valid_key_rows
-from waitlens.session import broadcast_if_small, storage_root
+from waitlens.session import storage_root
 
 c = F.col
 LANDING = ("source_file", "line_no", "received_at")
@@ -129,7 +128,7 @@ def rejected_rows_quarantine(raw: DataFrame, aliases: DataFrame, labels: DataFra
 
 def unknown_indicator_rows(staging: DataFrame, fact: DataFrame, labels: DataFrame) -> DataFrame:
     """Staging rows whose code has no label (blank included): rows, hospitals and rows kept in the fact."""
-    known = broadcast_if_small(labels.select(c("indicator_code").alias("_known")).distinct(), LABEL_BROADCAST_MAX_ROWS)
+    known = labels.select(c("indicator_code").alias("_known")).distinct()
     unknown = staging.join(known, c("indicator_code") == c("_known"), "left_anti")
     per_code = unknown.groupBy("indicator_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("hospital_key").alias("hospitals")
@@ -222,7 +221,7 @@ def category_spelling_audit(raw: DataFrame, aliases: DataFrame, labels: DataFram
         )
     )
     per_value = spelled.groupBy("column_name", "raw_value", "cleaned").agg(F.sum("rows").alias("rows"))
-    known = broadcast_if_small(labels.select(c("indicator_code").alias("_known")).distinct(), LABEL_BROADCAST_MAX_ROWS)
+    known = labels.select(c("indicator_code").alias("_known")).distinct()
     joined = per_value.join(known, (c("column_name") == "Indicator_Code") & (c("cleaned") == c("_known")), "left")
     return joined.select(
         "column_name",

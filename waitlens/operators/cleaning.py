@@ -1,7 +1,7 @@
 """Cleaning of the raw extract into typed staging rows.
 
-The whole step is one narrow plan: projections, plus two lookups that are
-broadcast when their size has been checked. No row leaves its partition.
+The whole step is one narrow plan: projections, plus two lookups that Spark
+broadcasts while they are small.
 """
 
 from __future__ import annotations
@@ -16,11 +16,6 @@ from waitlens import config
 from waitlens.functions.numbers import coerce_number, parse_percent, within
 from waitlens.functions.periods import parse_period, period_key
 from waitlens.functions.text import blank_if_null, display_name, entity_key, title_case, utrim
-from waitlens.session import broadcast_if_small
-
-# Lookups up to these sizes are broadcast; larger ones go through a shuffle join.
-ALIAS_BROADCAST_MAX_ROWS = 1_000_000
-LABEL_BROADCAST_MAX_ROWS = 100_000
 
 
 def clean_region(c: str | Column) -> Column:
@@ -36,26 +31,24 @@ def clean_code(c: str | Column) -> Column:
 
 
 def alias_lookup(aliases: DataFrame) -> DataFrame:
-    """The alias table as a join side, marked for broadcast only if its size check passes."""
-    lookup = aliases.select(F.col("alias").alias("_alias_key"), F.col("canonical").alias("_canonical"))
-    return broadcast_if_small(lookup, ALIAS_BROADCAST_MAX_ROWS)
+    """The alias table as a join side."""
+    return aliases.select(F.col("alias").alias("_alias_key"), F.col("canonical").alias("_canonical"))
 
 
 def labels_lookup(labels: DataFrame, out: str = "indicator_label") -> DataFrame:
-    """The label table as a join side, marked for broadcast only if its size check passes."""
-    lookup = labels.select(F.col("indicator_code").alias("_label_code"), F.col("indicator_label").alias(out))
-    return broadcast_if_small(lookup, LABEL_BROADCAST_MAX_ROWS)
+    """The label table as a join side."""
+    return labels.select(F.col("indicator_code").alias("_label_code"), F.col("indicator_label").alias(out))
 
 
 @dataclass
 class Lookups:
-    """Lookup join sides whose size was checked once, for jobs that clean many batches."""
+    """Lookup join sides, for jobs that clean many batches."""
 
     aliases: DataFrame
     labels: DataFrame
 
     @classmethod
-    def checked(cls, aliases: DataFrame, labels: DataFrame) -> "Lookups":
+    def of(cls, aliases: DataFrame, labels: DataFrame) -> "Lookups":
         return cls(alias_lookup(aliases), labels_lookup(labels))
 
 

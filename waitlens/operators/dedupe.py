@@ -37,11 +37,6 @@ def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Da
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "_rank") -> DataFrame:
-    """Add a 1-based row number within each key under `order`."""
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-
-
 def fact_order_key() -> list[Column]:
     """Fields whose ascending struct order is `fact_order()`: the smallest struct is the best row.
 

@@ -1,9 +1,9 @@
 """Alias lookup maintenance: following alias chains to their final canonical key.
 
-The closure is computed as a loop of joins. Each round moves every chain that
-is still open by one hop, so the number of rounds is the longest chain, and
-only the open chains are joined again. The state is checkpointed every round,
-which keeps the plan flat and lets a lost executor recompute one round only.
+Every round doubles the hops taken: an alias that still points to another alias
+jumps to wherever that one points by now. A chain of n aliases is resolved after
+log2(n) rounds, and what is open after the rounds that the longest possible
+chain needs can only run in circles.
 """
 
 from __future__ import annotations
@@ -16,37 +16,22 @@ from waitlens.session import storage_root
 c = F.col
 
 
-def alias_chain_closure(aliases: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def alias_chain_closure(aliases: DataFrame) -> DataFrame:
     """One row per alias: its final canonical key, the lookups taken, and whether it cycles."""
     storage_root(aliases.sparkSession)
-    lookup = aliases.select(c("alias").alias("_next_alias"), c("canonical").alias("_next"))
-    state = aliases.select(
-        "alias",
-        c("canonical").alias("current"),
-        F.lit(1).alias("hops"),
-        F.array(c("canonical")).alias("path"),
-        F.lit(False).alias("done"),
-        F.lit(False).alias("cycle"),
-    )
-    for _ in range(max_rounds):
-        settled = state.filter(c("done"))
-        step = state.filter(~c("done")).join(lookup, c("current") == c("_next_alias"), "left")
-        final = c("_next_alias").isNull()
-        loops = ~final & F.array_contains(c("path"), c("_next"))
-        moved = step.select(
-            "alias",
-            F.when(final | loops, c("current")).otherwise(c("_next")).alias("current"),
-            F.when(final | loops, c("hops")).otherwise(c("hops") + 1).alias("hops"),
-            F.when(final | loops, c("path")).otherwise(F.array_append(c("path"), c("_next"))).alias("path"),
-            (final | loops).alias("done"),
-            loops.alias("cycle"),
-        )
-        state = settled.unionByName(moved).checkpoint(eager=True)
-        if state.filter(~c("done")).limit(1).count() == 0:
+    known = aliases.select(c("alias").alias("current"), F.lit(True).alias("_known"))
+    start = aliases.select("alias", c("canonical").alias("current")).join(known, "current", "left")
+    state = start.select("alias", "current", F.lit(1).cast("long").alias("hops"), c("_known").isNotNull().alias("open")).checkpoint()
+    longest = state.where("open").count()
+    for _ in range(longest.bit_length()):
+        ahead = state.select(c("alias").alias("current"), c("current").alias("_target"), c("hops").alias("_more"), c("open").alias("_open"))
+        moved = state.where("open").join(ahead, "current").select("alias", c("_target").alias("current"), (c("hops") + c("_more")).alias("hops"), c("_open").alias("open"))
+        state = state.where("not open").union(moved).checkpoint()
+        if state.where("open").isEmpty():
             break
     return state.select(
         "alias",
-        F.when(~c("cycle"), c("current")).alias("final_canonical"),
-        F.when(~c("cycle"), c("hops")).cast("int").alias("hops"),
-        "cycle",
+        F.when(~c("open"), c("current")).alias("final_canonical"),
+        F.when(~c("open"), c("hops")).cast("int").alias("hops"),
+        c("open").alias("cycle"),
     )

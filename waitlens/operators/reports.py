@@ -11,7 +11,7 @@ from waitlens import config
 from waitlens.functions import measures as M
 from waitlens.functions.text import utrim
 from waitlens.operators.ordering import with_position
-from waitlens.session import broadcast_if_small, storage_root
+from waitlens.session import storage_root
 
 c = F.col
 WAIT, VOL = "avg_wait_physician_hrs", "volume_physician_assess"
@@ -32,8 +32,13 @@ def latest_snapshot(mart: DataFrame) -> DataFrame:
 
 
 def slice_region_month(mart: DataFrame, month: dt.date | str, region: str = config.ALL_REGIONS) -> DataFrame:
-    """Mart rows of one month and, unless 'All regions', one region (exact match)."""
-    cond = c("period_date") == F.lit(month).cast("date")
+    """Mart rows of one month and, unless 'All regions', one region (exact match).
+
+    The test on the reporting period says the same as the one on the date, but
+    Spark can apply it before the best submissions are chosen.
+    """
+    month = F.lit(month).cast("date")
+    cond = (c("period_date") == month) & (c("reporting_period") == F.date_format(month, "yyyyMM"))
     if region != config.ALL_REGIONS:
         cond = cond & (c("oh_region") == F.lit(region))
     return mart.filter(cond)
@@ -152,16 +157,16 @@ def top_k_waits(mart: DataFrame, k: int = 12) -> DataFrame:
 
 
 def detail_table(snapshot: DataFrame) -> DataFrame:
-    """The dashboard's detail grid: six columns under display names, longest wait first."""
-    return snapshot.select(
+    """The dashboard's detail grid: six columns under display names, longest wait first, missing waits last."""
+    ordered = snapshot.orderBy(c(WAIT).desc_nulls_last(), c("hospital_key").asc(), c("oh_region").asc(), c("peer_group").asc())
+    return ordered.select(
         c("hospital_name").alias("Hospital"),
         c("oh_region").alias("Region"),
         c(WAIT).alias("Wait (hrs)"),
         c(LOW).alias("Low-urgency LOS (hrs)"),
         c(PCT_LOW).alias("% within target"),
         c(VOL).alias("Volume"),
-        c("hospital_key"),
-    ).orderBy(c("Wait (hrs)").desc_nulls_last(), c("hospital_key").asc())
+    )
 
 
 def drill_through(mart: DataFrame, fact: DataFrame, min_wait: float = 4.0) -> DataFrame:
@@ -283,8 +288,8 @@ def dashboard_request_kpis(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
     all_regions = c("_req_region").isNull() | (c("_req_region") == "") | (F.lower("_req_region") == config.ALL_REGIONS.lower())
     req = req.withColumn("_all", all_regions).withColumn("_req_lower", F.lower("_req_region"))
-    # Month labels are bounded by the calendar; the region list is checked before broadcasting.
-    req = req.join(broadcast_if_small(regions, 100_000), (~c("_all")) & (c("_req_lower") == c("_region_lower")), "left")
+    # Month labels are bounded by the calendar.
+    req = req.join(regions, (~c("_all")) & (c("_req_lower") == c("_region_lower")), "left")
     req = req.join(F.broadcast(labels), c("_label_req") == c("_label"), "left")
     req = req.join(F.broadcast(latest), c("_label_req").isNull(), "left")
     req = req.select(
@@ -360,17 +365,27 @@ def slice_view(mart: DataFrame, region: str, month: dt.date | str) -> DataFrame:
 
     kpi: tiles of the chosen region and month; trend: monthly weighted wait
     following the region filter only; ranking: the slice's hospitals by wait,
-    shortest first; detail: the slice's rows by wait, longest first, missing last.
+    shortest first; detail: the slice's rows by wait, longest first, missing last,
+    with region, low-urgency stay and volume in columns of their own.
     """
     snap = slice_region_month(mart, month, region)
     trend_base = mart if region == config.ALL_REGIONS else mart.filter(c("oh_region") == F.lit(region))
     ranking = with_position(snap.filter(c(WAIT).isNotNull()), [c(WAIT).asc(), c("hospital_key").asc(), c("oh_region").asc(), c("peer_group").asc()])
     detail = with_position(snap, [c(WAIT).desc_nulls_last(), c("hospital_key").asc(), c("oh_region").asc(), c("peer_group").asc()])
+    grid = detail.select(
+        F.lit("detail").alias("figure"),
+        "period_date",
+        c("hospital_name").alias("label"),
+        c("position").cast("int").alias("position"),
+        c(WAIT).cast("double").alias("value"),
+        c(PCT_LOW).cast("double").alias("value2"),
+        c("oh_region").alias("region"),
+        c(LOW).cast("double").alias("low_urgency_hrs"),
+        c(VOL).cast("double").alias("volume"),
+    )
     return (
         _tiles(kpi_tiles(snap), "kpi", ["avg_wait", "pct_within", "over_share", "rows"])
         .unionByName(_figure(wait_trend(trend_base), "trend", period_date=c("period_date"), value=c("avg_wait")))
         .unionByName(_figure(ranking, "ranking", label=c("hospital_name"), position=c("position"), value=c(WAIT)))
-        .unionByName(
-            _figure(detail, "detail", period_date=c("period_date"), label=c("hospital_name"), position=c("position"), value=c(WAIT), value2=c(PCT_LOW))
-        )
+        .unionByName(grid, allowMissingColumns=True)
     )

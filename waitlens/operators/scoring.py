@@ -88,7 +88,8 @@ def suspect_submission_scores(
     reviews: DataFrame, raw: DataFrame, aliases: DataFrame, labels: DataFrame, split_at: str = "2024-01-01"
 ) -> DataFrame:
     """Train on reviews of lines received before `split_at`; score the reviews of later lines."""
-    lines = raw.dropDuplicates(["source_file", "line_no"])
+    asked = reviews.select("source_file", "line_no").distinct()
+    lines = raw.join(asked, ["source_file", "line_no"], "left_semi").dropDuplicates(["source_file", "line_no"])
     faults = line_faults(lines, aliases, labels)
     # The optimiser passes over its input many times, so the reviewed lines are checkpointed once.
     storage_root(reviews.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from waitlens import config
 from waitlens.operators.model import phys_rows
-from waitlens.session import broadcast_if_small, storage_root
+from waitlens.session import storage_root
 
 c = F.col
 
@@ -82,7 +82,7 @@ def review_sample(fact: DataFrame, per_region: int = 20, seed: int = 7) -> DataF
     """
     counts = fact.groupBy("oh_region").agg(F.count(F.lit(1)).alias("_region_rows"))
     rate = F.least(F.lit(1.0), F.lit(float(per_region)) / c("_region_rows"))
-    with_rate = fact.join(broadcast_if_small(counts, 100_000), "oh_region").withColumn("_rate", rate)
+    with_rate = fact.join(counts, "oh_region").withColumn("_rate", rate)
     # A hash of the row's key is a uniform draw that stays the same if a task is re-run.
     draw = F.pmod(F.xxhash64(*[c(k) for k in config.FACT_KEY], F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
     sampled = with_rate.filter(draw < c("_rate"))

@@ -40,7 +40,7 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows that do not become fact rows, with the reason; stored as the quarantine table."""
     land = Landing(spark, data_dir)
     quarantine = audits.rejected_rows_quarantine(land.extract, land.aliases, land.labels)
-    return overwrite_table(quarantine, f"{job_dir(spark, 'rejected_rows_quarantine')}/quarantine")
+    return overwrite_table(quarantine, f"{job_dir(spark, 'rejected_rows_quarantine', data_dir)}/quarantine")
 
 
 def unknown_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:

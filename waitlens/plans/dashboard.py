@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitlens.operators import reports
-from waitlens.operators.model import mart_table
-from waitlens.plans.model import fact_of, mart_of
+from waitlens.operators.model import fact_table, mart_table
+from waitlens.plans.model import fact_of, mart_of, staging_of
 from waitlens.sources.tables import Landing
 
 # The region and months the fixed dashboard views show.
@@ -17,6 +18,13 @@ SLICE_MONTH = dt.date(2023, 3, 1)
 SUMMARY_MONTH = dt.date(2024, 1, 1)
 
 
+def latest_mart_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of the latest reporting period alone, chosen before any best submission is."""
+    dated = staging_of(spark, data_dir).where("period_date is not null")
+    latest = dated.agg(F.max("reporting_period").alias("reporting_period"))
+    return mart_table(fact_table(dated.join(F.broadcast(latest), "reporting_period", "left_semi")))
+
+
 def weighted_wait_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-weighted wait to physician over rows reporting both wait and volume."""
     return reports.weighted_wait_paired(mart_of(spark, data_dir))
@@ -49,7 +57,7 @@ def admitted_gap_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the latest snapshot and its date."""
-    return reports.snapshot_count(mart_of(spark, data_dir))
+    return reports.snapshot_count(latest_mart_of(spark, data_dir))
 
 
 def wait_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +77,7 @@ def wait_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows of the latest date, the dashboard's default month."""
-    return reports.latest_snapshot(mart_of(spark, data_dir))
+    return reports.latest_snapshot(latest_mart_of(spark, data_dir))
 
 
 def slice_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +87,12 @@ def slice_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean wait and percent within target per region in the latest snapshot."""
-    return reports.region_breakdown(mart_of(spark, data_dir))
+    return reports.region_breakdown(latest_mart_of(spark, data_dir))
 
 
 def admitted_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admitted stay and its gap to eight hours per hospital in the latest snapshot."""
-    return reports.admitted_matrix(mart_of(spark, data_dir))
+    return reports.admitted_matrix(latest_mart_of(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +102,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of the static preview for the latest snapshot."""
-    return reports.kpi_latest(mart_of(spark, data_dir))
+    return reports.kpi_latest(latest_mart_of(spark, data_dir))
 
 
 def drill_through(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +118,12 @@ def slicer_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest snapshot's hospitals by wait, shortest first."""
-    return reports.hospital_ranking(mart_of(spark, data_dir))
+    return reports.hospital_ranking(latest_mart_of(spark, data_dir))
 
 
 def top_k_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve longest waits of the latest snapshot, listed shortest first."""
-    return reports.top_k_waits(mart_of(spark, data_dir), 12)
+    return reports.top_k_waits(latest_mart_of(spark, data_dir), 12)
 
 
 def dashboard_request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +159,8 @@ def dashboard_preview_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_slice_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """One interactive view for the chosen region and month: KPIs, regional trend, ranking and detail."""
     return reports.slice_view(mart_of(spark, data_dir), SLICE_REGION, SUMMARY_MONTH)
+
+
+def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail grid for the chosen region and month, longest wait first."""
+    return reports.detail_table(reports.slice_region_month(mart_of(spark, data_dir), SUMMARY_MONTH, SLICE_REGION))

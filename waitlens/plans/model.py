@@ -57,37 +57,37 @@ def build_model_tables(spark: SparkSession, staging: DataFrame, folder: str) ->
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed extract into typed staging rows and store them."""
-    return overwrite_table(staging_of(spark, data_dir), f"{job_dir(spark, 'clean_staging')}/stg_ed_wait_times")
+    return overwrite_table(staging_of(spark, data_dir), f"{job_dir(spark, 'clean_staging', data_dir)}/stg_ed_wait_times")
 
 
 def fact_ed_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best submission per hospital, period and indicator, flagged over target; stored."""
-    return overwrite_table(fact_of(spark, data_dir), f"{job_dir(spark, 'fact_ed_wait')}/fact_ed_wait")
+    return overwrite_table(fact_of(spark, data_dir), f"{job_dir(spark, 'fact_ed_wait', data_dir)}/fact_ed_wait")
 
 
 def mart_hospital_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide hospital-month mart pivoted from the fact; stored."""
-    return overwrite_table(mart_of(spark, data_dir), f"{job_dir(spark, 'mart_hospital_month')}/mart_hospital_month")
+    return overwrite_table(mart_of(spark, data_dir), f"{job_dir(spark, 'mart_hospital_month', data_dir)}/mart_hospital_month")
 
 
 def dim_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital dimension taken from all staging rows; stored."""
-    return overwrite_table(model.dim_hospital(staging_of(spark, data_dir)), f"{job_dir(spark, 'dim_hospital')}/dim_hospital")
+    return overwrite_table(model.dim_hospital(staging_of(spark, data_dir)), f"{job_dir(spark, 'dim_hospital', data_dir)}/dim_hospital")
 
 
 def dim_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period dimension of the parsed reporting periods; stored."""
-    return overwrite_table(model.dim_period(staging_of(spark, data_dir)), f"{job_dir(spark, 'dim_period')}/dim_period")
+    return overwrite_table(model.dim_period(staging_of(spark, data_dir)), f"{job_dir(spark, 'dim_period', data_dir)}/dim_period")
 
 
 def dim_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator dimension of (code, label, target) combinations; stored."""
-    return overwrite_table(model.dim_indicator(staging_of(spark, data_dir)), f"{job_dir(spark, 'dim_indicator')}/dim_indicator")
+    return overwrite_table(model.dim_indicator(staging_of(spark, data_dir)), f"{job_dir(spark, 'dim_indicator', data_dir)}/dim_indicator")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging, fact and mart, run the eight checks and store the results."""
-    folder = job_dir(spark, "quality_report")
+    folder = job_dir(spark, "quality_report", data_dir)
     stg = overwrite_table(staging_of(spark, data_dir), f"{folder}/stg_ed_wait_times")
     fact = overwrite_table(model.fact_table(stg), f"{folder}/fact_ed_wait")
     mart = model.mart_table(fact)

@@ -1,4 +1,4 @@
-"""Session helpers: where jobs store the tables they write, and a checked broadcast.
+"""Session helpers: where jobs store the tables they write, and how input is dealt out.
 
 Jobs write their tables under a shared folder. It is taken from the session
 setting `waitlens.warehouse.dir`, else from `spark.checkpoint.dir` (the shared
@@ -9,14 +9,18 @@ a machine-local folder is not visible to the executors.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waitlens import __version__
+
 WAREHOUSE_CONF = "waitlens.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+INPUT_PARTITIONS_CONF = "waitlens.input.partitions"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -44,19 +48,9 @@ def storage_root(spark: SparkSession) -> str:
     return root
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable folder of one job's tables; rewriting replaces the earlier version."""
-    return f"{storage_root(spark)}/{job}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a lookup for broadcast only after checking that it has at most `max_rows` rows.
-
-    Beyond the bound the lookup is left to a shuffle join (with AQE's skew
-    handling), so a lookup that grows with the data never floods executors.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder of one job's tables for one data folder and library version; rewriting replaces the earlier tables."""
+    return f"{storage_root(spark)}/{job}/{hashlib.sha1(f'{source}|{__version__}'.encode()).hexdigest()[:12]}"
 
 
 def run_concurrently(actions, max_workers: int = 4) -> list:
@@ -70,15 +64,14 @@ def run_concurrently(actions, max_workers: int = 4) -> list:
         return [f.result() for f in futures]
 
 
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read as fewer partitions than the cluster has cores.
+def spread_input(df: DataFrame) -> DataFrame:
+    """Deal out row-level input over as many partitions as the setting `waitlens.input.partitions` says.
 
-    A small file with a single row group is read as one task; spreading it
-    lets every core clean rows. Large inputs already have many partitions and
-    are returned unchanged, so this never adds a shuffle where data is big.
+    Unset, which is the default, the input is read as its files lie. Setting it
+    pays for one shuffle and helps only where a few small files feed many cores.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    partitions = _conf(df.sparkSession, INPUT_PARTITIONS_CONF)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from waitlens.session import spread_if_narrow
+from waitlens.session import spread_input
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampNTZType()
 
@@ -65,8 +65,8 @@ ROW_TABLES = ("ed_wait_extract", "legacy_extract_lines")
 class Landing:
     """The landed tables of one data folder.
 
-    Row-level tables read as fewer partitions than the cluster has cores are
-    spread first (see `spread_if_narrow`); `keep_order=True` reads them as stored.
+    Row-level tables are dealt out if the session asks for it (see `spread_input`);
+    `keep_order=True` reads them as stored in any case.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, keep_order: bool = False):
@@ -77,7 +77,7 @@ class Landing:
     def table(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.data_dir, name)
         if name in ROW_TABLES and not self.keep_order:
-            df = spread_if_narrow(df)
+            df = spread_input(df)
         return df
 
     @property
