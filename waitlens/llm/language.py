@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,36 +28,29 @@ class LanguageModel:
     grams: dict[str, int]
     scores: np.ndarray
     longest: int
-    unseen: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def back_off(self, word: str) -> np.ndarray:
-        """Mean score of the longest known n-grams of an unseen word; zeros if none is known."""
-        if (known := self.unseen.get(word)) is not None:
-            return known
-        marked, out = f"<{word}>", np.zeros(len(self.languages), dtype=np.float32)
+    def back_off(self, word: str) -> list[int]:
+        """Rows of the longest known n-grams of an unseen word; none if it has no known one."""
+        marked = f"<{word}>"
         for n in range(min(self.longest, len(marked)), 0, -1):
             if rows := [r for i in range(len(marked) - n + 1) if (r := self.grams.get(marked[i : i + n])) is not None]:
-                out = self.scores[rows].mean(axis=0)
-                break
-        if len(self.unseen) >= 200_000:  # bounds the memory of this cache
-            self.unseen.clear()
-        self.unseen[word] = out
-        return out
+                return rows
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Best language and its share of the likelihood; `und` and 0 for a text without letters."""
         counts = Counter(WORD.findall((text or "").lower()))
         if not self.languages or not any(map(str.isalpha, counts)) and not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
-        rows, times, total = [], [], np.zeros(len(self.languages))
+        rows, times = [], []
         for word, n in counts.items():
             if (row := self.words.get(word)) is not None:
                 rows.append(row)
                 times.append(n)
-            else:
-                total += n * self.back_off(word)
-        if rows:
-            total += np.array(times) @ self.scores[rows]
+            elif grams := self.back_off(word):  # an unseen word scores the mean of its n-grams
+                rows += grams
+                times += [n / len(grams)] * len(grams)
+        total = np.array(times, dtype=np.float64) @ self.scores[np.array(rows, dtype=np.int64)]
         share = np.exp(total - total.max())
         best = int(np.argmax(share))
         return self.languages[best], float(share[best] / share.sum())
@@ -106,12 +99,13 @@ def train_language_model(docs: DataFrame, max_words: int = 50_000, longest: int
     counts[table.word.map(numbers), table.lang.map({lang: i for i, lang in enumerate(languages)})] = table.n
     grams: dict[str, int] = {}
     scores = [_log_frequencies(counts)]
+    marked = [f"<{w}>" for w in numbers]
     for n in range(1, longest + 1):
         own: dict[str, int] = {}
-        pairs = [(i, own.setdefault(m[k : k + n], len(own))) for w, i in numbers.items() for m in (f"<{w}>",) for k in range(len(m) - n + 1)]
-        totals = np.zeros((len(own), len(languages)))
-        word, gram = np.array(pairs).T
-        np.add.at(totals, gram, counts[word])
+        places = [max(0, len(m) - n + 1) for m in marked]
+        gram = np.fromiter((own.setdefault(m[k : k + n], len(own)) for m, times in zip(marked, places) for k in range(times)), dtype=np.int64)
+        weights = np.repeat(counts, places, axis=0)
+        totals = np.stack([np.bincount(gram, weights=w, minlength=len(own)) for w in weights.T], axis=1)
         offset = sum(map(len, scores))
         grams |= {g: offset + i for g, i in own.items()}
         scores.append(_log_frequencies(totals))
