@@ -21,6 +21,7 @@ from waitlens.operators.cleaning import (
     clean_region,
     resolve_aliases,
     staged_raw_rows,
+    with_hospital_key,
 )
 from waitlens.operators.dedupe import best_row_struct, fact_order, keep_best
 from waitlens.operators.model import fact_table, valid_key_rows
@@ -101,7 +102,7 @@ def staged_with_landing(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -
     return clean_extract(raw, aliases, labels, keep=LANDING, drop_blank=False)
 
 
-def rejected_rows_quarantine(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
     """Every landed row that does not become the kept fact row of its key, with the reason.
 
     Among identical candidate rows the copy that landed first wins, so exactly
@@ -112,20 +113,53 @@ def rejected_rows_quarantine(raw: DataFrame, aliases: DataFrame, labels: DataFra
     storage_root(raw.sparkSession)
     # Row ids depend on partitioning, so they are fixed by a checkpoint before their two uses.
     rows = staged_with_landing(raw, aliases, labels).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    blank = rows.filter(c("hospital_key") == "").select("source_file", "line_no", F.lit("blank_hospital").alias("reason"))
+    blank = rows.filter(c("hospital_key") == "").select(*LANDING, F.lit("blank_hospital").alias("reason"))
     keyed = rows.filter(c("hospital_key") != "")
-    unparsed = keyed.filter(c("period_date").isNull()).select(
-        "source_file", "line_no", F.lit("unparsed_period").alias("reason")
-    )
+    unparsed = keyed.filter(c("period_date").isNull()).select(*LANDING, F.lit("unparsed_period").alias("reason"))
     candidates = valid_key_rows(keyed)
     order = fact_order() + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc(), c("_row").asc()]
     winners = keep_best(candidates, config.FACT_KEY, order).select("_row")
-    superseded = candidates.join(winners, "_row", "left_anti").select(
-        "source_file", "line_no", F.lit("superseded").alias("reason")
-    )
+    superseded = candidates.join(winners, "_row", "left_anti").select(*LANDING, F.lit("superseded").alias("reason"))
     return blank.unionByName(unparsed).unionByName(superseded)
 
 
+def arrival_month():
+    """Month in which a row landed, as yyyyMM."""
+    return F.date_format("received_at", "yyyyMM").alias("arrival_month")
+
+
+def quarantine_summary(raw: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rejected rows per arrival month, file and reason, beside all rows that the file landed in that month."""
+    per_reason = rejected.groupBy(arrival_month(), "source_file", "reason").agg(F.count("*").alias("quarantined_rows"))
+    landed = raw.groupBy(arrival_month(), "source_file").agg(F.count("*").alias("landed_rows"))
+    return per_reason.join(landed, ["arrival_month", "source_file"]).select(
+        "arrival_month", "source_file", "reason", "quarantined_rows", "landed_rows"
+    )
+
+
+def alias_coverage(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rows and hospitals per arrival month: all, resolved through an alias, and unknown to the lookup.
+
+    Rows are first counted per month and hospital, so the lookup joins one row of each.
+    """
+    keyed = with_hospital_key(raw, aliases, flag="via_alias").filter(c("hospital_key") != "")
+    hospitals = keyed.groupBy(arrival_month(), "hospital_key").agg(F.count("*").alias("n"), F.count_if("via_alias").alias("n_alias"))
+    known = aliases.select(c("canonical").alias("_known")).distinct()
+    hospitals = hospitals.join(known, c("hospital_key") == c("_known"), "left")
+    unknown = c("_known").isNull()
+    counts = hospitals.groupBy("arrival_month").agg(
+        F.sum("n").alias("rows"),
+        F.sum("n_alias").alias("alias_rows"),
+        F.sum(F.when(unknown, c("n")).otherwise(0)).alias("unknown_rows"),
+        F.count("*").alias("hospitals"),
+        F.count_if(c("n_alias") > 0).alias("alias_hospitals"),
+        F.count_if(unknown).alias("unknown_hospitals"),
+    )
+    return counts.withColumns(
+        {"alias_row_share": c("alias_rows") / c("rows"), "alias_hospital_share": c("alias_hospitals") / c("hospitals")}
+    )
+
+
 def unknown_indicator_rows(staging: DataFrame, fact: DataFrame, labels: DataFrame) -> DataFrame:
     """Staging rows whose code has no label (blank included): rows, hospitals and rows kept in the fact."""
     known = labels.select(c("indicator_code").alias("_known")).distinct()
@@ -272,8 +306,8 @@ def fact_as_of(raw: DataFrame, aliases: DataFrame, labels: DataFrame, moment) ->
     return fact_table(clean_extract(landed, aliases, labels))
 
 
-def late_resubmission_changes(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fact rows that arrivals after the reporting deadline created or changed.
+def late_arrival_effects(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every fact row's key and region, and whether arrivals after the reporting deadline created or changed it.
 
     One aggregation finds, per key, the best row over all arrivals and the best
     row over arrivals by the deadline (MIN over a struct ordered like the fact),
@@ -281,7 +315,7 @@ def late_resubmission_changes(raw: DataFrame, aliases: DataFrame, labels: DataFr
     """
     staged = valid_key_rows(clean_extract(raw, aliases, labels, keep=("received_at",)))
     payload = ["avg_hours", "patient_volume", "pct_within_target"]
-    row = best_row_struct(payload)
+    row = best_row_struct([*payload, "oh_region"])
     best = staged.groupBy(*config.FACT_KEY).agg(
         F.min(row).alias("_final"), F.min(F.when(c("received_at") <= due_at(), row)).alias("_early")
     )
@@ -290,8 +324,27 @@ def late_resubmission_changes(raw: DataFrame, aliases: DataFrame, labels: DataFr
         same = same & c(f"_final.{p}").eqNullSafe(c(f"_early.{p}"))
     status = F.when(c("_early").isNull(), "late_only").when(~same, "changed")
     return best.select(
-        *config.FACT_KEY, status.alias("status"), c("_early.avg_hours").alias("early_hours"), c("_final.avg_hours").alias("final_hours")
-    ).filter(c("status").isNotNull())
+        *config.FACT_KEY,
+        c("_final.oh_region").alias("oh_region"),
+        status.alias("status"),
+        c("_early.avg_hours").alias("early_hours"),
+        c("_final.avg_hours").alias("final_hours"),
+    )
+
+
+def late_resubmission_changes(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fact rows that arrivals after the reporting deadline created or changed."""
+    return late_arrival_effects(raw, aliases, labels).filter(c("status").isNotNull()).drop("oh_region")
+
+
+def late_arrival_trend(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> DataFrame:
+    """Share of fact rows per region and reporting month that late arrivals created or changed."""
+    counts = late_arrival_effects(raw, aliases, labels).groupBy("oh_region", "reporting_period").agg(
+        F.count("*").alias("rows"),
+        F.count_if(c("status") == "late_only").alias("late_only_rows"),
+        F.count_if(c("status") == "changed").alias("changed_rows"),
+    )
+    return counts.withColumn("late_share", (c("late_only_rows") + c("changed_rows")) / c("rows"))
 
 
 def feed_reconciliation(legacy_raw: DataFrame, raw: DataFrame, aliases: DataFrame, labels: DataFrame, first: str, last: str) -> DataFrame:

@@ -87,6 +87,16 @@ def staged_raw_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return with_hospital_key(raw, aliases).filter(F.col("hospital_key") != "")
 
 
+def without_rejected_lines(raw: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Landed rows except every copy of a line whose latest review is a reject.
+
+    Among reviews of one time the highest `review_id` is the latest.
+    """
+    line = ["source_file", "line_no"]
+    standing = reviews.groupBy(*line).agg(F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict"))
+    return raw.join(standing.where("verdict = 'reject'"), line, "left_anti")
+
+
 def clean_extract(
     raw: DataFrame,
     aliases: DataFrame,

@@ -39,8 +39,20 @@ def numeric_coercion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed rows that do not become fact rows, with the reason; stored as the quarantine table."""
     land = Landing(spark, data_dir)
-    quarantine = audits.rejected_rows_quarantine(land.extract, land.aliases, land.labels)
-    return overwrite_table(quarantine, f"{job_dir(spark, 'rejected_rows_quarantine', data_dir)}/quarantine")
+    rejected = audits.rejected_rows(land.extract, land.aliases, land.labels)
+    return overwrite_table(rejected.drop("received_at"), f"{job_dir(spark, 'rejected_rows_quarantine', data_dir)}/quarantine")
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows per reason, file and arrival month, to watch the landing process."""
+    land = Landing(spark, data_dir)
+    return audits.quarantine_summary(land.extract, audits.rejected_rows(land.extract, land.aliases, land.labels))
+
+
+def alias_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the alias lookup covers each month's arrivals, to see when it falls behind new spellings."""
+    land = Landing(spark, data_dir)
+    return audits.alias_coverage(land.extract, land.aliases)
 
 
 def unknown_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +115,12 @@ def late_resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_resubmission_changes(land.extract, land.aliases, land.labels)
 
 
+def late_arrival_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each region and month's fact rows that arrivals after the deadline created or changed."""
+    land = Landing(spark, data_dir)
+    return audits.late_arrival_trend(land.extract, land.aliases, land.labels)
+
+
 def as_of_fact_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact as it stood at a past moment."""
     land = Landing(spark, data_dir)

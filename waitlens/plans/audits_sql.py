@@ -59,16 +59,33 @@ NUMERIC_COERCION_AUDIT_SQL = " UNION ALL ".join(
     ]
 )
 
-REJECTED_ROWS_QUARANTINE_SQL = f"""
-SELECT source_file, line_no, 'blank_hospital' AS reason FROM ({STAGING_ALL_SQL}) WHERE hospital_key = ''
+_REJECTED = f"""
+SELECT source_file, line_no, received_at, 'blank_hospital' AS reason FROM ({STAGING_ALL_SQL}) WHERE hospital_key = ''
 UNION ALL
-SELECT source_file, line_no, 'unparsed_period' FROM {_STG} WHERE period_date IS NULL
+SELECT source_file, line_no, received_at, 'unparsed_period' FROM {_STG} WHERE period_date IS NULL
 UNION ALL
-SELECT source_file, line_no, 'superseded' FROM (
+SELECT source_file, line_no, received_at, 'superseded' FROM (
   SELECT *, row_number() OVER (PARTITION BY hospital_key, reporting_period, indicator_code
     ORDER BY {FACT_ORDER_SQL}, received_at, source_file, line_no) AS rn
   FROM {_STG} WHERE period_date IS NOT NULL) WHERE rn > 1"""
 
+REJECTED_ROWS_QUARANTINE_SQL = f"SELECT source_file, line_no, reason FROM ({_REJECTED})"
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT q.*, l.landed_rows
+FROM (SELECT strftime(received_at, '%Y%m') AS arrival_month, source_file, reason, count(*) AS quarantined_rows
+      FROM ({_REJECTED}) GROUP BY ALL) q
+JOIN (SELECT strftime(received_at, '%Y%m') AS arrival_month, source_file, count(*) AS landed_rows
+      FROM ed_wait_extract GROUP BY ALL) l USING (arrival_month, source_file)"""
+
+ALIAS_COVERAGE_SQL = f"""
+SELECT *, alias_rows / rows AS alias_row_share, alias_hospitals / hospitals AS alias_hospital_share
+FROM (SELECT strftime(received_at, '%Y%m') AS arrival_month, count(*) AS rows, count(*) FILTER (WHERE via_alias) AS alias_rows,
+             count(*) FILTER (WHERE unknown) AS unknown_rows, count(DISTINCT hospital_key) AS hospitals,
+             count(DISTINCT hospital_key) FILTER (WHERE via_alias) AS alias_hospitals,
+             count(DISTINCT hospital_key) FILTER (WHERE unknown) AS unknown_hospitals
+      FROM (SELECT *, hospital_key NOT IN (SELECT canonical FROM hospital_aliases) AS unknown FROM {_STG}) GROUP BY 1)"""
+
 UNKNOWN_INDICATOR_ROWS_SQL = f"""
 SELECT s.indicator_code, s.rows, s.hospitals, coalesce(f.in_fact, 0) AS in_fact
 FROM (SELECT indicator_code, count(*) AS rows, count(DISTINCT hospital_key) AS hospitals FROM {_STG}
@@ -166,6 +183,13 @@ WHERE e.hospital_key IS NULL
    OR e.avg_hours IS DISTINCT FROM f.avg_hours OR e.patient_volume IS DISTINCT FROM f.patient_volume
    OR e.pct_within_target IS DISTINCT FROM f.pct_within_target"""
 
+LATE_ARRIVAL_TREND_SQL = f"""
+SELECT *, (late_only_rows + changed_rows) / rows AS late_share
+FROM (SELECT f.oh_region, f.reporting_period, count(*) AS rows, count(*) FILTER (WHERE l.status = 'late_only') AS late_only_rows,
+             count(*) FILTER (WHERE l.status = 'changed') AS changed_rows
+      FROM ({FACT_ED_WAIT_SQL}) f LEFT JOIN ({LATE_RESUBMISSION_CHANGES_SQL}) l USING (hospital_key, reporting_period, indicator_code)
+      GROUP BY 1, 2)"""
+
 _AS_OF_SOURCE = "(SELECT * FROM ed_wait_extract WHERE received_at <= TIMESTAMP '2023-06-30 23:59:59')"
 AS_OF_FACT_SNAPSHOT_SQL = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_AS_OF_SOURCE)}) WHERE hospital_key <> ''")
 

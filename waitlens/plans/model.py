@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from waitlens.operators import model, quality
-from waitlens.operators.cleaning import clean_extract
+from waitlens.operators.cleaning import clean_extract, without_rejected_lines
 from waitlens.session import job_dir, run_concurrently
 from waitlens.sources.store import overwrite_table
 from waitlens.sources.tables import Landing
@@ -65,6 +65,16 @@ def fact_ed_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(fact_of(spark, data_dir), f"{job_dir(spark, 'fact_ed_wait', data_dir)}/fact_ed_wait")
 
 
+def reviewed_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and mart without the lines whose latest review rejects them; both stored, the fact returned."""
+    land = Landing(spark, data_dir)
+    staging = clean_extract(without_rejected_lines(land.extract, land.reviews), land.aliases, land.labels)
+    folder = job_dir(spark, "reviewed_fact_refresh", data_dir)
+    fact = overwrite_table(model.fact_table(staging), f"{folder}/fact_ed_wait")
+    overwrite_table(model.mart_table(fact), f"{folder}/mart_hospital_month")
+    return fact
+
+
 def mart_hospital_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide hospital-month mart pivoted from the fact; stored."""
     return overwrite_table(mart_of(spark, data_dir), f"{job_dir(spark, 'mart_hospital_month', data_dir)}/mart_hospital_month")

@@ -200,3 +200,10 @@ INCREMENTAL_FACT_UPSERT_SQL = FACT_ED_WAIT_SQL
 INCREMENTAL_FILE_INGEST_SQL = f"""
 SELECT source_file, count(*) AS rows_loaded, count(*) FILTER (WHERE hospital_key <> '') AS staged_rows
 FROM ({STAGING_ALL_SQL}) GROUP BY source_file"""
+
+_NOT_REJECTED = """(SELECT e.* FROM ed_wait_extract e WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT source_file, line_no, verdict,
+                        row_number() OVER (PARTITION BY source_file, line_no ORDER BY reviewed_at DESC, review_id DESC) AS rn
+                 FROM submission_reviews) r
+  WHERE r.rn = 1 AND r.verdict = 'reject' AND r.source_file = e.source_file AND r.line_no = e.line_no))"""
+REVIEWED_FACT_REFRESH_SQL = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_NOT_REJECTED)}) WHERE hospital_key <> ''")
