@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from waitlens.operators import audits
 from waitlens.operators.lookups import alias_chain_closure as close_alias_chains
 from waitlens.operators.model import fact_table
+from waitlens.operators.suggestions import alias_suggestions as suggest_aliases
 from waitlens.plans.model import staging_of
 from waitlens.session import job_dir
 from waitlens.sources.fixed_width import scan_fixed_width
@@ -71,6 +72,12 @@ def alias_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_alias_chains(Landing(spark, data_dir).aliases)
 
 
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A canonical hospital for every spelling that the alias lookup does not know, to extend the lookup."""
+    land = Landing(spark, data_dir)
+    return suggest_aliases(land.extract, land.aliases)
+
+
 def duplicate_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys submitted more than once."""
     return audits.duplicate_submission_report(staging_of(spark, data_dir))

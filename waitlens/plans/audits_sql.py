@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from waitlens.plans.files_sql import FIXED_WIDTH_SCAN_SQL
 from waitlens.plans.model_sql import (
+    CLEAN_STAGING_SQL,
     FACT_ED_WAIT_SQL,
     FACT_ORDER_SQL,
     STAGING_ALL_SQL,
@@ -193,11 +194,11 @@ FROM (SELECT f.oh_region, f.reporting_period, count(*) AS rows, count(*) FILTER
 _AS_OF_SOURCE = "(SELECT * FROM ed_wait_extract WHERE received_at <= TIMESTAMP '2023-06-30 23:59:59')"
 AS_OF_FACT_SNAPSHOT_SQL = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_AS_OF_SOURCE)}) WHERE hospital_key <> ''")
 
-_LEGACY_RAW = (
+LEGACY_RAW = (
     "(SELECT NULL AS source_file, NULL AS line_no, NULL AS received_at, * EXCLUDE (source_file, line_no) "
     f"FROM ({FIXED_WIDTH_SCAN_SQL}))"
 )
-_LEGACY_FACT = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_LEGACY_RAW)}) WHERE hospital_key <> ''")
+_LEGACY_FACT = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(LEGACY_RAW)}) WHERE hospital_key <> ''")
 FEED_RECONCILIATION_SQL = f"""
 WITH l AS (SELECT * FROM ({_LEGACY_FACT}) WHERE reporting_period BETWEEN '201801' AND '202112'),
 x AS (SELECT * FROM ({FACT_ED_WAIT_SQL}) WHERE reporting_period BETWEEN '201801' AND '202112')
@@ -209,3 +210,20 @@ SELECT coalesce(l.hospital_key, x.hospital_key) AS hospital_key, coalesce(l.repo
             THEN 'equal' ELSE 'differ' END AS status,
        l.avg_hours AS legacy_hours, x.avg_hours AS extract_hours
 FROM l FULL OUTER JOIN x ON l.hospital_key = x.hospital_key AND l.reporting_period = x.reporting_period AND l.indicator_code = x.indicator_code"""
+
+
+def _grams(text: str) -> str:
+    return f"list_distinct(list_transform(range(1, length({text}) - 1), lambda i: substr({text}, i, 3)))"
+
+
+ALIAS_SUGGESTIONS_SQL = f"""
+WITH k AS (SELECT hospital_key, count(*) AS rows, {_grams('hospital_key')} AS kg FROM ({CLEAN_STAGING_SQL}) s
+           WHERE NOT EXISTS (SELECT 1 FROM hospital_aliases a WHERE a.canonical = s.hospital_key) GROUP BY hospital_key),
+t AS (SELECT DISTINCT canonical, {_grams('canonical')} AS tg FROM hospital_aliases a
+      WHERE canonical IS NOT NULL AND NOT EXISTS (SELECT 1 FROM hospital_aliases b WHERE b.alias = a.canonical AND b.canonical <> b.alias)),
+p AS (SELECT hospital_key, canonical, len(list_intersect(kg, tg)) / least(len(kg), len(tg)) AS score,
+             abs(length(hospital_key) - length(canonical)) AS apart
+      FROM k, t WHERE len(kg) > 0 AND len(tg) > 0),
+b AS (SELECT *, row_number() OVER (PARTITION BY hospital_key ORDER BY score DESC, apart, canonical) AS rn FROM p WHERE score >= 0.8)
+SELECT k.hospital_key, b.canonical AS suggested_key, b.score, k.rows
+FROM k LEFT JOIN b ON b.hospital_key = k.hospital_key AND b.rn = 1"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from waitlens.plans.model_sql import MART_HOSPITAL_MONTH_SQL, number, utrim
+from waitlens.config import MART_GROUP, MART_MEASURES
+from waitlens.plans.model_sql import MART_HOSPITAL_MONTH_SQL, STAGING_COLS, fact_from, mart_from, number, staging_all, utrim
 
 # Legacy record layout: (field, zero-based start, end).
 _LAYOUT = (
@@ -59,3 +60,17 @@ SELECT NULLIF(hospital_key, '') AS hospital_key, NULLIF(hospital_name, '') AS ho
        pct_within_target_admitted
 FROM ({MART_HOSPITAL_MONTH_SQL})"""
 
+
+def _mart_before(moment: str) -> str:
+    landed = f"(SELECT * FROM ed_wait_extract WHERE received_at < TIMESTAMP '{moment}')"
+    return mart_from(fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(landed)}) WHERE hospital_key <> ''"))
+
+
+_MEASURES = [m[0] for m in MART_MEASURES]
+REPORT_DELTA_EXPORT_SQL = f"""
+WITH o AS (SELECT *, true AS present FROM ({_mart_before('2024-07-01 00:00:00')})),
+n AS (SELECT *, true AS present FROM ({_mart_before('2024-08-01 00:00:00')}))
+SELECT {', '.join(MART_GROUP)}, {', '.join(f'CASE WHEN n.present THEN n.{m} ELSE o.{m} END AS {m}' for m in _MEASURES)},
+       CASE WHEN o.present IS NULL THEN 'insert' WHEN n.present IS NULL THEN 'delete' ELSE 'update' END AS change
+FROM o FULL OUTER JOIN n USING ({', '.join(MART_GROUP)})
+WHERE o.present IS NULL OR n.present IS NULL OR {' OR '.join(f'o.{m} IS DISTINCT FROM n.{m}' for m in _MEASURES)}"""
