@@ -100,12 +100,13 @@ def write_archives(pages: DataFrame, min_revisit_bytes: int = 1000) -> DataFrame
     return write_table(roles.mapInArrow(write, INDEX_SCHEMA), "archive-index")
 
 
-def read_records(index: DataFrame, max_gap: int = 65_536, max_read: int = 8_388_608) -> DataFrame:
+def read_records(index: DataFrame, max_gap: int = 65_536, max_read: int = 8_388_608, task_bytes: int = 16_777_216) -> DataFrame:
     """Fetch the records of the given index rows: `page_id`, `url`, `record_type`, `refers_to`, `payload`.
 
     Ranges of one file at most `max_gap` bytes apart share a read of up to `max_read`
     bytes, or of one longer record. A revisit's payload is null. Repeated index rows
-    give repeated records.
+    give repeated records. The rows are dealt out by the archive bytes they stand for,
+    about `task_bytes` to a task, as the index itself is small.
     """
     root = index.select("file", "offset", "length")
     folder = fresh_dir(index, "")
@@ -141,7 +142,8 @@ def read_records(index: DataFrame, max_gap: int = 65_536, max_read: int = 8_388_
             if ranges:
                 yield fetch(name, ranges)
 
-    return root.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_SCHEMA)
+    tasks = (root.agg(F.sum("length")).first()[0] or 0) // task_bytes + 1
+    return root.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_SCHEMA)
 
 
 def payload_facts(records: DataFrame) -> DataFrame:
