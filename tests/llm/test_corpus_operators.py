@@ -126,6 +126,13 @@ def test_quality_vote_on_held_out_texts(spark, odd_docs):
     assert quality.score_quality(docs, quality.train_quality_vote(docs, labels.limit(0))).where("score <> 0.5").isEmpty()
 
 
+def test_repeats_after_a_varied_beginning_are_seen():
+    varied = [f"w{i}" for i in range(6000)]
+    looping = varied[:1000] + varied[:50] * 100
+    share = lambda words: float(quality.features(" ".join(words))[-2])
+    assert share(looping) > 0.1 and share(varied) == share(varied[:1000]) == 0
+
+
 def test_license_phrases_and_notices(spark, odd_docs):
     rows = [
         (1, "Released under the MIT License. mit  license", "mit", "mit", 2, 3, 5),

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 KINDS = 32
 EXTRA = 4
+# Repeats are counted within so many words at a time, or every long text would seem repetitive.
+WINDOW = 1000
 
 
 def _kinds() -> np.ndarray:
@@ -48,7 +50,8 @@ def features(text: str | None) -> np.ndarray:
     n = max(len(words), 1)
     out[-4] = sum(map(eq, words, words[1:])) / n
     out[-3] = 1 / (1 + len(words))
-    out[-2] = 0.1 * (1 - len(set(words[:1000])) / min(n, 1000)) if words else 0
+    distinct = sum(len(set(words[k : k + WINDOW])) for k in range(0, len(words), WINDOW))
+    out[-2] = 0.1 * (1 - distinct / n) if words else 0
     out[-1] = 0.5 if not words else 0
     out = np.sqrt(out)
     return out / np.linalg.norm(out)
