@@ -126,6 +126,24 @@ def test_quality_vote_on_held_out_texts(spark, odd_docs):
     assert quality.score_quality(docs, quality.train_quality_vote(docs, labels.limit(0))).where("score <> 0.5").isEmpty()
 
 
+def test_quality_in_the_wording_alone(spark):
+    """Texts of the same form, in two scripts, whose words are all that tells them apart; made up for the test."""
+    topics = {
+        1: ("river stone lamp water green paper", "река вода лампа книга школа весна"),
+        0: ("money prize click offer cheap bonus", "приз бонус ставка казино акция успех"),
+    }
+
+    def text(i):
+        rng = random.Random(i)
+        shape = "bcdfg"[i % 5]  # words common to both kinds
+        return " ".join(rng.choice(topics[i // 2 % 2][i % 2].split()) if rng.random() < 0.5 else shape * rng.randrange(1, 6) for _ in range(60))
+
+    docs = spark.createDataFrame([(i, text(i), i // 2 % 2) for i in range(240)], "doc_id long, text string, label int")
+    vote = quality.train_quality_vote(docs, docs.where("doc_id < 160").select("doc_id", "label"))
+    got = quality.score_quality(docs, vote, threshold=0.5).join(docs, "doc_id").where("doc_id >= 160")
+    assert got.where("predicted = label").count() >= 78
+
+
 def test_repeats_after_a_varied_beginning_are_seen():
     varied = [f"w{i}" for i in range(6000)]
     looping = varied[:1000] + varied[:50] * 100
