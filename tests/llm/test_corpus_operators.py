@@ -197,6 +197,14 @@ def test_main_text_leaves_the_surroundings_out():
     assert [html_text.main_text(x) for x in (None, "", "plain  text", "<", "<p>a<b", "<script>x")] == ["", "", "plain text", "<", "a<b", ""]
 
 
+def test_main_text_survives_names_that_only_contain_a_listed_word():
+    first, second = "A first long paragraph, with some words in it.", "The second one; it has a few more words, too."
+    article = f"<p>{first}</p><p>{second}</p>"
+    comments = "<div class='comments-area'><p>Great post, thanks!</p></div>"
+    for start, end in (("<div class='layout no-sidebar'>", "</div>"), ("<article class='post category-social'>", "</article>"), ("<main id=skip>", "</main>"), ("<div class=widget>", "</div>")):
+        assert html_text.main_text(f"<body>{start}{article}{end}{comments}</body>") == f"{first}\n\n{second}"
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(400, 6)).round(1))] + [(400 + i, [1.0] * 6) for i in range(50)]

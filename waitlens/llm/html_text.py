@@ -28,12 +28,14 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\
 UNSEEN = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "xmp", "noembed", "noframes"}
 # Elements around the article rather than of it.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "object", "canvas", "audio", "video"}
-# Words in an element's class, id or role that say the same.
+# Words that say the same as an element's class, id or role.
 ASIDE_NAMES = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
     "pagination pager header masthead footer contentinfo sidebar aside complementary widget comment comments disqus respond reply replies "
     "notice cookie cookies consent gdpr banner popup modal alert share sharing social related recommended newsletter subscribe signup login search toolbar skip".split()
 )
+# Words that may stand beside them in such a name, as in "comments-area".
+HOLDERS = set("area bar block box buttons container form inner item items links list posts section site wrap wrapper".split())
 # Elements that begin and end a block of text.
 BLOCKS = set(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre "
@@ -53,10 +55,26 @@ HEADING = re.compile(r"h[1-6]\b")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟।]")
 
 
+def named_aside(values: str) -> bool:
+    """Whether one of the names in `values` as a whole says that its element stands around the article."""
+    for name in values.split():
+        words = {w for w in re.split(r"[^a-z0-9]+", name) if w.isalpha()}
+        if not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | HOLDERS:
+            return True
+    return False
+
+
 def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """(tag path, text, characters in links) of every block outside menus, forms and the like, in page order."""
+    """(tag path, text, characters in links) of every block outside menus, forms and the like, in page order.
+
+    An element that only its class, id or role sets aside stays if it holds most of the page's text outside links.
+    """
     blocks: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its part of the path, whether it or one around it is no article text
+    # Element, its part of the path, whether it or one around it is no article text, the closest element set aside by name.
+    stack: list[tuple[str, str, bool, int]] = []
+    around = [0]  # per element set aside by name, the closest such element around it; 0 is the page
+    plain = [0]  # characters outside links in each
+    within: list[int] = []  # per block, the closest such element
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -64,7 +82,9 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         if text:
             if (joined := " ".join("".join(text).split())) and not (stack and stack[-1][2]):
-                blocks.append((tuple(part for _, part, _ in stack), joined, linked))
+                blocks.append((tuple(s[1] for s in stack), joined, linked))
+                within.append(stack[-1][3] if stack else 0)
+                plain[within[-1]] += max(0, len(joined) - linked)
             text.clear()
         linked = 0
 
@@ -110,11 +130,20 @@ def text_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
                 close(*ENDS[name])
             if name not in VOID:
                 values = " ".join("".join(v) for v in ATTRIBUTE.findall(found["attributes"])).lower()
-                off = (stack[-1][2] if stack else False) or name in ASIDE or not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", values))
-                stack.append((name, f"{name}.{values}" if values else name, off and name not in {"html", "body"}))
+                off, named = stack[-1][2:] if stack else (False, 0)
+                if name not in {"html", "body", "article", "main"} and named_aside(values):
+                    around.append(named)
+                    plain.append(0)
+                    named = len(around) - 1
+                stack.append((name, f"{name}.{values}" if values else name, (off or name in ASIDE) and name not in {"html", "body"}, named))
     add(unescape(html[at:]))
     flush()
-    return blocks
+    for k in range(len(around) - 1, 0, -1):
+        plain[around[k]] += plain[k]
+    stays = [True]
+    for k in range(1, len(around)):
+        stays.append(stays[around[k]] and 2 * plain[k] > plain[0])
+    return [block for block, k in zip(blocks, within) if stays[k]]
 
 
 def main_text(html: str | None, share: float = 0.2) -> str:
