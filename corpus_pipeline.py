@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waitlens.llm import decontamination, language, line_dedup, packing, simhash
-from waitlens.llm.storage import write_table
+from waitlens.llm.storage import unused_name, write_table
+
+
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` stored with a unique number per row, and that column's name; a `doc_id` may be missing or repeated."""
+    key = unused_name(docs, "row_key")
+    return write_table(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,15 +31,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, missing ids last."""
+    rows, key = with_row_key(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    order = F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"), F.col(key).alias("row"))
+    ranked = groups.join(rows.select(F.col(key).alias("doc_id"), order.alias("first")), "doc_id")
+    kept = ranked.groupBy("component_id").agg(F.min("first").alias("first")).select(F.col("first.row").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = decontamination.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows whose text holds a benchmark item."""
+    rows, key = with_row_key(docs)
+    found = decontamination.benchmark_matches(rows.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
