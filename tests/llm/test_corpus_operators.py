@@ -177,6 +177,15 @@ def test_benchmark_items_with_edits_are_found(spark, odd_docs):
     assert decontamination.benchmark_matches(odd_docs, items).isEmpty()
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["So: what is  DNA?", "So:\nWhat is DNA? An acid.", "somewhat is dna?", "What is RNA?", "我问什么是水呢", "vingt étés", "étéx été."]
+    items = [(1, "What is DNA?"), (2, "什么是水"), (3, " été "), (4, None), (5, "  ")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in got) == [(1, 1, 0), (4, 2, 0), (6, 3, 0)]
+    assert {r.doc_id: r.start for r in got}[6] == len("étéx ".encode())
+
+
 def test_archives_round_trip(spark):
     same = "<p>" + "repeated page " * 100
     pages = [(1, "http://a/ä b", same), (2, None, same), (3, "http://c", same), (4, "http://d", None), (5, "http://e", "\r\n\r\nWARC/1.1\r\n é"), (6, "http://f", "\r\n\r\nWARC/1.1\r\n é")]

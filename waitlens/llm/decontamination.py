@@ -3,11 +3,13 @@
 An item with an error budget of k edits is split into k + 1 pieces. Wherever it
 occurs within the budget, at least one piece stands there unchanged. All pieces
 are searched at once, and each hit is verified by Myers' bit-parallel edit
-distance over the text around it.
+distance over the text around it. Short items must occur word for word.
 """
 
 from __future__ import annotations
 
+import re
+
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +17,9 @@ from pyspark.sql import functions as F
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
+# Letters of scripts that set no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\U0003ffff]")
+
 
 def normalized(text: str | None) -> str:
     """The text's UTF-8 bytes as one character each, with A-Z in lower case and any ASCII white space as a space."""
@@ -44,11 +49,20 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
     return best
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a word of the normalized `text` runs on across the place `at`."""
+    left = text[max(0, at - 4) : at].encode("latin-1").decode("utf-8", "ignore")[-1:]
+    right = text[at : at + 4].encode("latin-1").decode("utf-8", "ignore")[:1]
+    return left.isalnum() and right.isalnum() and not UNSPACED.match(left) and not UNSPACED.match(right)
+
+
 class Matcher:
-    """Searches texts for benchmark items within an error budget."""
+    """Searches texts for benchmark items within an error budget, which is none for items under `min_chars`."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(item_id, text, int(error_share * len(text))) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
+        self.min_chars = min_chars
+        texts = [(item_id, text if len(text) >= min_chars else text.strip(" ")) for item_id, text in items if text.strip(" ")]
+        self.items = [(item_id, text, int(error_share * len(text)) if len(text) >= min_chars else 0) for item_id, text in texts]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -68,6 +82,11 @@ class Matcher:
         found = []
         for number, starts in aligned.items():
             item_id, item, budget = self.items[number]
+            if len(item) < self.min_chars:
+                whole = [a for a in starts if not inside_word(text, a) and not inside_word(text, a + len(item))]
+                if whole:
+                    found.append((item_id, 0, min(whole), min(whole) + len(item)))
+                continue
             best, high = (budget + 1, 0, 0), -1
             ordered = sorted(starts)
             for k, start in enumerate(ordered):
@@ -92,15 +111,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
     Returns a row per document and item: `doc_id`, `item_id`, `distance` (edits,
     in UTF-8 bytes), and `start` and `length` of the closest passage in bytes of
     the text. `error_share` of an item's length may differ. Items under
-    `min_chars` bytes, missing ones included, are too common to tell anything and
-    are left out; missing and empty texts hold no item. Repeated rows of either
+    `min_chars` bytes are found only word for word, as whole words. Missing and
+    blank items are left out; missing and empty texts hold no item. Repeated rows of either
     table match each for itself; other columns are ignored.
 
     Items are shipped to the tasks in blocks of about `block_items`, with a pass
     over the documents for each.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= min_chars)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''")
     blocks = items.count() // block_items + 1
     schema = "doc_id long, item_id long, distance long, start long, length long"
     found = spark.createDataFrame([], schema)
@@ -111,7 +130,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
         shared = spark.sparkContext.broadcast([(r.item_id, normalized(r.text)) for r in own])
 
         def run(batches, shared=shared):
-            matcher = Matcher(shared.value, error_share)
+            matcher = Matcher(shared.value, error_share, min_chars)
             for batch in batches:
                 rows = [(d.as_py(), i, e, a, b - a) for d, t in zip(batch.column(0), batch.column(1)) for i, e, a, b in matcher.search(normalized(t.as_py()))]
                 columns = zip(*rows) if rows else [()] * 5
