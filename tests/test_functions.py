@@ -91,8 +91,18 @@ def test_title_case(spark, raw, expected):
     assert one(spark, title_case, raw) == expected
 
 
-def test_display_name_lowers_of_and_and(spark):
-    assert one(spark, display_name, "gamma of the lake and bay") == "Gamma of The Lake and Bay"
+@pytest.mark.parametrize(
+    "key, expected",
+    [
+        ("gamma of the lake and bay", "Gamma of The Lake and Bay"),
+        ("st. michael's", "St. Michael's"),
+        ("st michaels", "St. Michael's"),
+        ("st michaels hospital of erie", "St. Michael's Hospital of Erie"),
+        ("o'neil's", "O'Neil'S"),
+    ],
+)
+def test_display_name(spark, key, expected):
+    assert one(spark, display_name, key) == expected
 
 
 def test_utrim_removes_unicode_spaces_only_at_ends(spark):

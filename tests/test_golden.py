@@ -152,3 +152,16 @@ def test_null_share_of_exactly_five_percent_passes(spark, tables):
     counts.update(fact_rows=100, null_hours=5, staging_rows=100)
     status = {name: (st, detail) for _, name, st, detail in quality.check_rows(counts)}
     assert status["null_avg_hours_threshold"] == ("PASS", "null avg_hours pct=5.0")
+
+
+def test_spellings_with_one_display_name_are_one_hospital_in_reports(spark, tables):
+    """Made-up rows of one hospital under two keys."""
+    raw = spark.createDataFrame(
+        [(name, "East", "Teaching", "202501", "WT_PHYS_ASSESS", hours, "100", "80", "2.0") for name, hours in (("ST. MICHAEL'S", "1.0"), ("St Michaels", "3.0"))],
+        ", ".join(f"{c} string" for c in config.RAW_COLUMNS),
+    )
+    none = spark.createDataFrame([], "alias string, canonical string")
+    labels = spark.createDataFrame(LABELS, "indicator_code string, indicator_label string")
+    mart = model.mart_table(model.fact_table(clean_extract(raw, none, labels)))
+    waits = reports.wait_by_hospital(mart).collect()
+    assert [(r.hospital_name, r.avg_wait) for r in waits] == [("St. Michael's", 2.0)]

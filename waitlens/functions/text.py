@@ -57,7 +57,18 @@ def title_case(c: str | Column) -> Column:
     )
 
 
+# Parts of a title-cased name and how they are written, replaced in this order.
+WRITTEN_AS = (
+    ("Of ", "of "),
+    ("And ", "and "),
+    ("St. Michael'S", "St. Michael's"),
+    ("St Michaels", "St. Michael's"),
+)
+
+
 def display_name(key: str | Column) -> Column:
-    """Display form of a canonical hospital key: title case with 'of' and 'and' kept lower."""
-    titled = title_case(key)
-    return F.replace(F.replace(titled, F.lit("Of "), F.lit("of ")), F.lit("And "), F.lit("and "))
+    """Display form of a canonical hospital key: title case, with the spellings of `WRITTEN_AS`."""
+    name = title_case(key)
+    for titled, written in WRITTEN_AS:
+        name = F.replace(name, F.lit(titled), F.lit(written))
+    return name

@@ -110,7 +110,7 @@ def clean_extract(
 
     `keep` names extra input columns (such as landing columns) to carry along.
     With `drop_blank` rows whose hospital key is '' are removed, as staging does.
-    `lookups` passes join sides already size-checked (see `Lookups.checked`).
+    `lookups` passes join sides prepared once (see `Lookups.of`).
     """
     r = F.col
     base = raw.select(

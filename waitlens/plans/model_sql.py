@@ -55,7 +55,8 @@ def name_key(expr: str) -> str:
 
 
 def display(expr: str) -> str:
-    return f"replace(replace({title(expr)}, 'Of ', 'of '), 'And ', 'and ')"
+    joined = f"replace(replace({title(expr)}, 'Of ', 'of '), 'And ', 'and ')"
+    return f"replace(replace({joined}, 'St. Michael''S', 'St. Michael''s'), 'St Michaels', 'St. Michael''s')"
 
 
 def staging_core(source: str = "ed_wait_extract") -> str:
