@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.llm import decontamination, html_text, language, licenses, line_dedup, packing, quality, simhash, top_k, warc
+from waitlens.llm import decontamination, exact_dedup, html_text, language, licenses, line_dedup, packing, quality, simhash, top_k, warc
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or nearly so."""
     return decontamination.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal apart from white space, and the one of each that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
