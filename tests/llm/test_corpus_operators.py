@@ -59,6 +59,25 @@ def test_packing_places_every_token_once(spark, odd_docs):
     assert packing.pack_documents(no_docs(spark), VOCABULARY).count() == 0
 
 
+def test_long_white_space_is_tokenized(spark):
+    texts = ["a" + " " * 1_100_000 + "b", "\n" * 1_100_000]
+    got = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), VOCABULARY)
+    coder = Tokenizer.from_file(VOCABULARY)
+    expected = {i: len(coder.encode(t, add_special_tokens=False).ids) + 1 for i, t in enumerate(texts)}
+    assert {r.doc_id: r.n for r in got.groupBy("doc_id").agg(F.sum("length").alias("n")).collect()} == expected
+
+
+def test_a_row_landed_many_times_fills_no_bucket(spark):
+    line = "A line of more than forty characters that is landed again and again."
+    docs = spark.range(3_000).selectExpr("5L as doc_id", f"'{line}' as text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    got = line_dedup.drop_repeated_lines(docs, bucket_chars=20_000).withColumn("part", F.spark_partition_id())
+    largest = got.groupBy("part").count().agg(F.max("count")).first()[0]
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert largest < 1_500
+    assert got.where(F.col("text") == line).count() == 3_000
+
+
 def test_line_dedup_matches_brute_force(spark, odd_docs):
     rows = odd_docs.where("doc_id is not null").distinct()
     key = lambda line: line.strip(" \t\n\v\f\r").encode().lower().decode()
@@ -116,6 +135,21 @@ def test_languages(spark, odd_docs):
     assert language.keep_identified(docs.union(asked.selectExpr("doc_id", "text", "'xx'", "1")), model).count() == 42
 
 
+def test_a_language_is_learned_from_one_short_text(spark):
+    english = ["the cat and the dog", "the house of the cat", "a dog and a house", "this is that", "of this and of that"]
+    rows = [(i, t, "en") for i, t in enumerate(english)] + [(9, "jag älskar skogen mycket", "sv"), (10, "något utan språk", None)]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["en", "sv"]
+    assert [model.predict(t)[0] for t in ("skogen älskar jag", "älskade skog", "the dogs")] == ["sv", "sv", "en"]
+
+
+def test_n_grams_are_counted_in_words_the_model_leaves_out(spark):
+    common = " ".join(f"{a}{b} {a}{b}" for a in "abcdefgh" for b in "abcdefgh")
+    rows = [(1, common + " zyzzqy", "xx"), (2, common, "yy")]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_words=64)
+    assert "zyzzqy" not in model.words.rows and model.predict("zyzzqi")[0] == "xx"
+
+
 def test_quality_vote_on_held_out_texts(spark, odd_docs):
     noisy = lambda i: "### ".join(words(i, 60).upper().split())
     docs = spark.createDataFrame([(i, words(i, 60) if i % 2 else noisy(i)) for i in range(80)], "doc_id long, text string")
@@ -179,10 +213,11 @@ def test_benchmark_items_with_edits_are_found(spark, odd_docs):
 
 def test_short_benchmark_items_are_found_as_whole_words(spark):
     texts = ["So: what is  DNA?", "So:\nWhat is DNA? An acid.", "somewhat is dna?", "What is RNA?", "我问什么是水呢", "vingt étés", "étéx été."]
-    items = [(1, "What is DNA?"), (2, "什么是水"), (3, " été "), (4, None), (5, "  ")]
+    texts += ["Now: how do fishes breeth?", "Show do fishes breath?"]  # made up, with one letter changed and one word run together
+    items = [(1, "What is DNA?"), (2, "什么是水"), (3, " été "), (4, None), (5, "  "), (6, "How do fishes breath?")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = decontamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id, r.distance) for r in got) == [(1, 1, 0), (4, 2, 0), (6, 3, 0)]
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in got) == [(1, 1, 0), (4, 2, 0), (6, 3, 0), (7, 6, 1)]
     assert {r.doc_id: r.start for r in got}[6] == len("étéx ".encode())
 
 
@@ -217,9 +252,10 @@ def test_main_text_survives_names_that_only_contain_a_listed_word():
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(400, 6)).round(1))] + [(400 + i, [1.0] * 6) for i in range(50)]
-    odd = [(900, None), (901, []), (902, [float("nan")] * 6), (903, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (904, [1.0])]
+    odd = [(900, None), (901, []), (902, [float("nan")] * 6), (903, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (904, [1.0]), (920, [2.0]), (940, [-1.0])]
     df = spark.createDataFrame(vectors + odd, "vec_id long, embedding array<double>").repartition(4)
-    got = sorted(map(tuple, top_k.top_k_inner_products(df, F.col("vec_id") % 20 == 0, n_pivots=8, block=7, annulus_rows=16).collect()))
+    found = top_k.top_k_inner_products(df, F.col("vec_id") % 20 == 0, n_pivots=8, block=7, annulus_rows=16, growth=4, first_part=30)
+    got = sorted(map(tuple, found.where("query_id < 900").collect()))
     rows = np.floor(256 * np.array([v for _, v in vectors])).astype(int)
     expected = []
     for q in range(0, 450, 20):
@@ -227,4 +263,6 @@ def test_top_k_matches_brute_force(spark):
         best = [i for i in np.lexsort((np.arange(450), -scores)) if i != q][:5]
         expected += [(q, k, i, scores[i]) for k, i in enumerate(best, 1)]
     assert got == expected
+    others = [tuple(r) for r in found.where("query_id > 900").orderBy("query_id", "rank").collect()]
+    assert others == [(920, 1, 904, 131072), (920, 2, 940, -131072), (940, 1, 904, -65536), (940, 2, 920, -131072)]
     assert top_k.top_k_inner_products(df.limit(0), F.lit(True)).isEmpty()

@@ -3,7 +3,7 @@
 An item with an error budget of k edits is split into k + 1 pieces. Wherever it
 occurs within the budget, at least one piece stands there unchanged. All pieces
 are searched at once, and each hit is verified by Myers' bit-parallel edit
-distance over the text around it. Short items must occur word for word.
+distance over the text around it. Short items must begin and end with a word.
 """
 
 from __future__ import annotations
@@ -56,13 +56,17 @@ def inside_word(text: str, at: int) -> bool:
     return left.isalnum() and right.isalnum() and not UNSPACED.match(left) and not UNSPACED.match(right)
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    return not inside_word(text, start) and not inside_word(text, end)
+
+
 class Matcher:
-    """Searches texts for benchmark items within an error budget, which is none for items under `min_chars`."""
+    """Searches texts for benchmark items within an error budget; items under `min_chars` must stand as whole words."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
         self.min_chars = min_chars
         texts = [(item_id, text if len(text) >= min_chars else text.strip(" ")) for item_id, text in items if text.strip(" ")]
-        self.items = [(item_id, text, int(error_share * len(text)) if len(text) >= min_chars else 0) for item_id, text in texts]
+        self.items = [(item_id, text, int(error_share * len(text))) for item_id, text in texts]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -83,10 +87,10 @@ class Matcher:
         for number, starts in aligned.items():
             item_id, item, budget = self.items[number]
             if len(item) < self.min_chars:
-                whole = [a for a in starts if not inside_word(text, a) and not inside_word(text, a + len(item))]
+                whole = [a for a in starts if a >= 0 and text.startswith(item, a) and whole_words(text, a, a + len(item))]
                 if whole:
                     found.append((item_id, 0, min(whole), min(whole) + len(item)))
-                continue
+                    continue
             best, high = (budget + 1, 0, 0), -1
             ordered = sorted(starts)
             for k, start in enumerate(ordered):
@@ -98,7 +102,8 @@ class Matcher:
                 distance, end = closest_end(item, text[at : high + len(item) + budget])
                 if distance < best[0]:
                     _, back = closest_end(item[::-1], text[max(0, at + end - len(item) - distance) : at + end][::-1])
-                    best = (distance, at + end - back, at + end)
+                    if len(item) >= self.min_chars or whole_words(text, at + end - back, at + end):
+                        best = (distance, at + end - back, at + end)
                 high = -1
             if best[0] <= budget:
                 found.append((item_id, *best))
@@ -111,7 +116,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
     Returns a row per document and item: `doc_id`, `item_id`, `distance` (edits,
     in UTF-8 bytes), and `start` and `length` of the closest passage in bytes of
     the text. `error_share` of an item's length may differ. Items under
-    `min_chars` bytes are found only word for word, as whole words. Missing and
+    `min_chars` bytes are found only as whole words. Missing and
     blank items are left out; missing and empty texts hold no item. Repeated rows of either
     table match each for itself; other columns are ignored.
 

@@ -47,13 +47,14 @@ def drop_repeated_lines(
     id count as documents of their own, and all those with the largest id keep
     the line; a missing id counts as smallest. Other columns pass unchanged.
 
-    `bucket_chars` is the text one task holds at a time, apart from longer documents.
+    `bucket_chars` is the text one task holds at a time, apart from longer documents;
+    rows are dealt to buckets one by one, so a row landed many times fills none.
     """
     total = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     bucket = unused_name(docs, "bucket")
     n_buckets = total // bucket_chars + 1
-    spread = F.pmod(F.xxhash64(F.col(id_col), F.length(text_col)), F.lit(n_buckets)).cast("long")
-    docs = docs.drop("n_lines", "n_dropped").withColumn(bucket, spread)
+    spread = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_buckets)).cast("long")
+    docs = write_table(docs.drop("n_lines", "n_dropped").withColumn(bucket, spread), "documents-in-buckets")
 
     def keys(batches):
         for batch in batches:

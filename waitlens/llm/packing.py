@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm.storage import write_table
-from waitlens.llm.tokens import encode, encoder
+from waitlens.llm.tokens import encoder
 
 RUN_SCHEMA = "run_length long, first_rank long, n_pieces long, first_sequence long, per_sequence long, run_offset long"
 
@@ -85,7 +85,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: i
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encode(coder, text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*coder.encode(text.as_py() or ""), end_id], dtype="<u4")
                 for k, (start, length) in enumerate(cut(len(ids), capacity)):
                     own = ids[start : start + length]
                     rows.append((doc_id.as_py(), k, start, length, zlib.crc32(own.tobytes()), task, seen[length], own if keep_ids else None))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import tiktoken
+from tokenizers import Tokenizer
 
 # How the vocabulary's own pre-tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,19 +20,34 @@ def _byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder for the JSON text of a byte-level BPE tokenizer; kept per Python worker.
+# Longer runs exhaust the stack of the fast encoder's split pattern.
+LONG_SPACE = re.compile(r"\s{100000}")
+
+
+class Encoder:
+    """Encodes whole texts with the JSON vocabulary of a byte-level BPE tokenizer.
 
     Merges must be listed in the order of their ids, as such vocabularies do.
     """
-    spec = json.loads(vocabulary)
-    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-    byte_of = _byte_of_symbol()
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    def __init__(self, vocabulary: str):
+        spec = json.loads(vocabulary)
+        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        byte_of = _byte_of_symbol()
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.fast = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.vocabulary = vocabulary
+        self.thorough: Tokenizer | None = None
 
-def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
-    """Ids of a whole text; the strings of special tokens become their ids, nothing is added."""
-    return coder.encode(text, allowed_special="all")
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text; the strings of special tokens become their ids, nothing is added."""
+        if not LONG_SPACE.search(text):
+            return self.fast.encode(text, allowed_special="all")
+        self.thorough = self.thorough or Tokenizer.from_str(self.vocabulary)
+        return self.thorough.encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def encoder(vocabulary: str) -> Encoder:
+    """The encoder of a vocabulary, kept per Python worker."""
+    return Encoder(vocabulary)
