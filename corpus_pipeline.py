@@ -26,7 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep lines that five or more documents share in one of them only."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    own = {c: unused_name(docs, f"given_{c}") for c in docs.columns if c.lower() in ("n_lines", "n_dropped")}  # not to be replaced
+    kept = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(own)).drop("n_lines", "n_dropped")
+    kept = kept.withColumnsRenamed({name: c for c, name in own.items()})
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
