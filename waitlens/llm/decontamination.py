@@ -110,6 +110,15 @@ class Matcher:
         return found
 
 
+def item_blocks(benchmark: DataFrame, block_items: int):
+    """The items of `benchmark` as broadcast lists of about `block_items`; missing and blank ones are left out."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''")
+    blocks = items.count() // block_items + 1
+    for block in range(blocks):
+        if own := items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect():
+            yield benchmark.sparkSession.sparkContext.broadcast([(r.item_id, normalized(r.text)) for r in own])
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.08, min_chars: int = 30, block_items: int = 20_000) -> DataFrame:
     """Documents (`doc_id`, `text`) that hold an item of `benchmark` (`item_id`, `text`).
 
@@ -123,16 +132,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
     Items are shipped to the tasks in blocks of about `block_items`, with a pass
     over the documents for each.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''")
-    blocks = items.count() // block_items + 1
     schema = "doc_id long, item_id long, distance long, start long, length long"
-    found = spark.createDataFrame([], schema)
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        if not own:
-            continue
-        shared = spark.sparkContext.broadcast([(r.item_id, normalized(r.text)) for r in own])
+    found = docs.sparkSession.createDataFrame([], schema)
+    for shared in item_blocks(benchmark, block_items):
 
         def run(batches, shared=shared):
             matcher = Matcher(shared.value, error_share, min_chars)
@@ -143,3 +145,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_share: float
 
         found = found.union(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema))
     return found
+
+
+def without_matches(docs: DataFrame, benchmark: DataFrame, error_share: float = 0.08, min_chars: int = 30, block_items: int = 20_000) -> DataFrame:
+    """The rows of `docs`, unchanged, whose `text` holds no item of `benchmark`, as `benchmark_matches` finds them."""
+    place, schema = docs.columns.index("text"), docs.schema
+    for shared in item_blocks(benchmark, block_items):
+
+        def run(batches, shared=shared):
+            matcher = Matcher(shared.value, error_share, min_chars)
+            for batch in batches:
+                yield batch.filter(pa.array([not matcher.search(normalized(t.as_py())) for t in batch.column(place)], pa.bool_()))
+
+        docs = docs.mapInArrow(run, schema)
+    return docs
