@@ -13,12 +13,6 @@ from waitlens.llm import decontamination, language, line_dedup, packing, simhash
 from waitlens.llm.storage import unused_name, write_table
 
 
-def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
-    """`docs` stored with a unique number per row, and that column's name; a `doc_id` may be missing or repeated."""
-    key = unused_name(docs, "row_key")
-    return write_table(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language stays unclear."""
     return language.keep_identified(docs, language.train_language_model(docs))
@@ -34,7 +28,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: the one with the smallest id, missing ids last."""
-    rows, key = with_row_key(docs)
+    key = unused_name(docs, "row_key")  # an id may be missing or repeated
+    rows = write_table(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
     groups = simhash.near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
     order = F.struct(F.isnull("doc_id").alias("missing"), F.col("doc_id").alias("id"), F.col(key).alias("row"))
     ranked = groups.join(rows.select(F.col(key).alias("doc_id"), order.alias("first")), "doc_id")
@@ -44,9 +39,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows whose text holds a benchmark item."""
-    rows, key = with_row_key(docs)
-    found = decontamination.benchmark_matches(rows.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
+    return decontamination.without_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
