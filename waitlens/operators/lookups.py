@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waitlens.functions.text import entity_key
 from waitlens.session import storage_root
 
 c = F.col
@@ -35,3 +36,14 @@ def alias_chain_closure(aliases: DataFrame) -> DataFrame:
         F.when(~c("open"), c("hops")).cast("int").alias("hops"),
         c("open").alias("cycle"),
     )
+
+
+def repaired_aliases(aliases: DataFrame) -> DataFrame:
+    """The alias lookup as hospital names are matched, each alias leading to the end of its chain.
+
+    Blank entries and aliases that run in circles are left out. Of entries whose
+    aliases become equal, the one with the smallest canonical counts.
+    """
+    named = aliases.select(entity_key("alias").alias("alias"), entity_key("canonical").alias("canonical"))
+    single = named.where("alias <> '' and canonical <> ''").groupBy("alias").agg(F.min("canonical").alias("canonical"))
+    return alias_chain_closure(single).where("not cycle").select("alias", c("final_canonical").alias("canonical"))

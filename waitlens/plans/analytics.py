@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.operators import stats, timeseries
+from waitlens.operators import levels, stats, timeseries
 from waitlens.plans.model import fact_of, staging_of
 
 
@@ -88,6 +88,11 @@ def wait_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.wait_anomaly_flags(fact_of(spark, data_dir))
 
 
+def wait_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a hospital's wait to physician moved to a new lasting level."""
+    return levels.wait_level_shifts(fact_of(spark, data_dir))
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stratified random sample of fact rows per region for manual review."""
     return stats.review_sample(fact_of(spark, data_dir))

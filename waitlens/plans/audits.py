@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.operators import audits
+from waitlens.operators import audits, drift, history
+from waitlens.operators.cleaning import clean_extract
 from waitlens.operators.lookups import alias_chain_closure as close_alias_chains
 from waitlens.operators.model import fact_table
 from waitlens.operators.suggestions import alias_suggestions as suggest_aliases
@@ -143,3 +144,23 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     land = Landing(spark, data_dir)
     legacy_raw = scan_fixed_width(land.legacy_lines)
     return audits.feed_reconciliation(legacy_raw, land.extract, land.aliases, land.labels, LEGACY_FIRST, LEGACY_LAST)
+
+
+def reviewed_value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review beside the fact row that stood when the reviewer decided."""
+    land = Landing(spark, data_dir)
+    found = history.reviewed_values(land.reviews, land.extract, land.aliases, land.labels)
+    order = ("review_id", "verdict", "reviewed_at", "hospital_key", "reporting_period", "indicator_code", "line_hours", "fact_hours", "fact_volume", "line_stood")
+    return found.select(*order)
+
+
+def file_withdrawal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, how many fact rows would vanish or change if it were withdrawn."""
+    land = Landing(spark, data_dir)
+    return history.file_withdrawal_impact(land.extract, land.aliases, land.labels)
+
+
+def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of each numeric column moved from one arrival month to the next."""
+    land = Landing(spark, data_dir)
+    return drift.column_drift(clean_extract(land.extract, land.aliases, land.labels, keep=["received_at"]))

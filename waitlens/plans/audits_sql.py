@@ -14,8 +14,8 @@ from waitlens.plans.model_sql import (
     name_key,
     number,
     period,
-    staging_core,
     staging_all,
+    staging_core,
     title,
     utrim,
 )
@@ -227,3 +227,46 @@ p AS (SELECT hospital_key, canonical, len(list_intersect(kg, tg)) / least(len(kg
 b AS (SELECT *, row_number() OVER (PARTITION BY hospital_key ORDER BY score DESC, apart, canonical) AS rn FROM p WHERE score >= 0.8)
 SELECT k.hospital_key, b.canonical AS suggested_key, b.score, k.rows
 FROM k LEFT JOIN b ON b.hospital_key = k.hospital_key AND b.rn = 1"""
+
+
+_KEY = "hospital_key, reporting_period, indicator_code"
+_LANDED = f"SELECT source_file, line_no, received_at, {STAGING_COLS} FROM ({STAGING_ALL_SQL}) WHERE hospital_key <> '' AND period_date IS NOT NULL"
+_WHOLE = "concat_ws('|', " + ", ".join(f"coalesce(CAST({name} AS VARCHAR), '-')" for name in STAGING_COLS.split(", ")) + ")"
+REVIEWED_VALUE_AS_OF_SQL = f"""
+WITH s AS (SELECT *, {_WHOLE} AS whole FROM ({_LANDED})),
+line AS (SELECT DISTINCT source_file, line_no, {_KEY}, avg_hours AS line_hours, whole AS line_whole FROM s),
+asked AS (SELECT review_id, reviewed_at, {_KEY}, line_hours, line_whole FROM submission_reviews JOIN line USING (source_file, line_no)),
+stood AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY {FACT_ORDER_SQL}) AS rn
+  FROM asked JOIN s USING ({_KEY}) WHERE received_at <= reviewed_at) WHERE rn = 1)
+SELECT r.review_id, r.verdict, r.reviewed_at, a.hospital_key, a.reporting_period, a.indicator_code, a.line_hours,
+       f.avg_hours AS fact_hours, f.patient_volume AS fact_volume,
+       CASE WHEN a.review_id IS NOT NULL THEN coalesce(f.whole = a.line_whole, false) END AS line_stood
+FROM submission_reviews r LEFT JOIN asked a USING (review_id) LEFT JOIN stood f USING (review_id)"""
+
+FILE_WITHDRAWAL_IMPACT_SQL = f"""
+WITH s AS (SELECT *, {_WHOLE} AS whole FROM ({_LANDED})),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY {FACT_ORDER_SQL}) AS rn FROM s) WHERE rn = 1),
+only_file AS (SELECT {_KEY}, any_value(s.source_file) AS source_file FROM f JOIN s USING ({_KEY}, whole) GROUP BY ALL HAVING count(DISTINCT s.source_file) = 1),
+impact AS (SELECT o.source_file, o.hospital_key, NOT EXISTS (
+    SELECT 1 FROM s WHERE s.hospital_key = o.hospital_key AND s.reporting_period = o.reporting_period
+      AND s.indicator_code = o.indicator_code AND s.source_file <> o.source_file) AS lost FROM only_file o)
+SELECT e.source_file, count(*) FILTER (WHERE lost) AS lost_rows, count(*) FILTER (WHERE NOT lost) AS changed_rows, count(DISTINCT hospital_key) AS hospitals
+FROM (SELECT DISTINCT source_file FROM ed_wait_extract) e LEFT JOIN impact i ON i.source_file = e.source_file GROUP BY e.source_file"""
+
+COLUMN_DRIFT_SQL = f"""
+WITH s AS (SELECT received_at, {STAGING_COLS} FROM ({STAGING_ALL_SQL}) WHERE hospital_key <> ''),
+v AS ({" UNION ALL ".join(f"SELECT '{name}' AS column_name, indicator_code, strftime(received_at, '%Y%m') AS month, {name} AS x FROM s WHERE {name} IS NOT NULL"
+      for name in ("avg_hours", "patient_volume", "pct_within_target", "target_hours"))}),
+m AS (SELECT *, lag(month) OVER k AS previous_month, lag(n) OVER k AS previous_n FROM (
+  SELECT column_name, indicator_code, month, count(*) AS n FROM v GROUP BY ALL) WINDOW k AS (PARTITION BY column_name, indicator_code ORDER BY month)),
+both_months AS (
+  SELECT m.column_name, m.indicator_code, m.month AS arrival_month, x, CAST(v.month = m.month AS INTEGER) AS later
+  FROM m JOIN v ON v.column_name = m.column_name AND v.indicator_code = m.indicator_code AND v.month IN (m.month, m.previous_month)
+  WHERE m.previous_month IS NOT NULL),
+cumulative AS (SELECT DISTINCT column_name, indicator_code, arrival_month, x, sum(later) OVER w AS a, sum(1 - later) OVER w AS b FROM both_months
+  WINDOW w AS (PARTITION BY column_name, indicator_code, arrival_month ORDER BY x RANGE UNBOUNDED PRECEDING))
+SELECT c.column_name, c.indicator_code, c.arrival_month, any_value(m.previous_month) AS previous_month, any_value(m.n) AS n, any_value(m.previous_n) AS previous_n,
+       max(abs(a / m.n - b / m.previous_n)) AS distance
+FROM cumulative c JOIN m ON m.column_name = c.column_name AND m.indicator_code = c.indicator_code AND m.month = c.arrival_month
+GROUP BY c.column_name, c.indicator_code, c.arrival_month"""

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.operators import model, quality
+from waitlens.operators import history, model, quality
 from waitlens.operators.cleaning import clean_extract, without_rejected_lines
+from waitlens.operators.lookups import repaired_aliases
 from waitlens.session import job_dir, run_concurrently
 from waitlens.sources.store import overwrite_table
 from waitlens.sources.tables import Landing
@@ -75,6 +76,28 @@ def reviewed_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def fact_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every fact row with the time it stood, so that past figures can be reproduced; stored."""
+    land = Landing(spark, data_dir)
+    versions = history.fact_versions(land.extract, land.aliases, land.labels)
+    return overwrite_table(versions, f"{job_dir(spark, 'fact_version_history', data_dir)}/fact_versions")
+
+
+def repaired_alias_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the alias lookup and build all model tables with it; lookup and tables stored, the fact returned."""
+    land = Landing(spark, data_dir)
+    folder = job_dir(spark, "repaired_alias_refresh", data_dir)
+    aliases = overwrite_table(repaired_aliases(land.aliases), f"{folder}/hospital_aliases")
+    return build_model_tables(spark, clean_extract(land.extract, aliases, land.labels), folder)["fact_ed_wait"]
+
+
+def restated_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with one row per hospital and month under the hospital's present region and peer group; stored."""
+    folder = job_dir(spark, "restated_mart", data_dir)
+    fact = overwrite_table(fact_of(spark, data_dir), f"{folder}/fact_ed_wait")
+    return overwrite_table(history.restated_mart(fact), f"{folder}/restated_mart")
+
+
 def mart_hospital_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide hospital-month mart pivoted from the fact; stored."""
     return overwrite_table(mart_of(spark, data_dir), f"{job_dir(spark, 'mart_hospital_month', data_dir)}/mart_hospital_month")

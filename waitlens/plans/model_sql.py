@@ -208,3 +208,44 @@ _NOT_REJECTED = """(SELECT e.* FROM ed_wait_extract e WHERE NOT EXISTS (
                  FROM submission_reviews) r
   WHERE r.rn = 1 AND r.verdict = 'reject' AND r.source_file = e.source_file AND r.line_no = e.line_no))"""
 REVIEWED_FACT_REFRESH_SQL = fact_from(f"SELECT {STAGING_COLS} FROM ({staging_all(_NOT_REJECTED)}) WHERE hospital_key <> ''")
+
+_LANDED = f"SELECT source_file, line_no, received_at, {STAGING_COLS} FROM ({STAGING_ALL_SQL}) WHERE hospital_key <> '' AND period_date IS NOT NULL"
+_FLAG = "CAST(CASE WHEN avg_hours > target_hours THEN 1 ELSE 0 END AS INTEGER)"
+FACT_VERSION_HISTORY_SQL = f"""
+WITH s AS ({_LANDED}),
+moments AS (SELECT DISTINCT hospital_key, reporting_period, indicator_code, received_at AS t FROM s),
+states AS (
+  SELECT *, row_number() OVER (PARTITION BY hospital_key, reporting_period, indicator_code, t ORDER BY {FACT_ORDER_SQL}) AS rn
+  FROM moments JOIN s USING (hospital_key, reporting_period, indicator_code) WHERE received_at <= t),
+rows AS (SELECT t, {STAGING_COLS}, concat_ws('|', {', '.join(f"coalesce(CAST({name} AS VARCHAR), '-')" for name in STAGING_COLS.split(', '))}) AS whole
+         FROM states WHERE rn = 1),
+changes AS (SELECT *, lag(whole) OVER (PARTITION BY hospital_key, reporting_period, indicator_code ORDER BY t) AS before FROM rows)
+SELECT {STAGING_COLS}, {_FLAG} AS over_target_flag,
+       CAST(row_number() OVER k AS INTEGER) AS version, t AS valid_from, lead(t) OVER k AS valid_to
+FROM changes WHERE before IS DISTINCT FROM whole
+WINDOW k AS (PARTITION BY hospital_key, reporting_period, indicator_code ORDER BY t)"""
+
+_REPAIRED = f"""
+WITH RECURSIVE named AS (SELECT {name_key('alias')} AS alias, min({name_key('canonical')}) AS canonical FROM hospital_aliases
+  WHERE {name_key('alias')} <> '' AND {name_key('canonical')} <> '' GROUP BY 1),
+walk(alias, cur, path) AS (
+  SELECT alias, canonical, [canonical] FROM named
+  UNION ALL
+  SELECT w.alias, n.canonical, list_append(w.path, n.canonical) FROM walk w JOIN named n ON n.alias = w.cur WHERE NOT list_contains(w.path, n.canonical))
+SELECT alias, cur AS canonical FROM walk WHERE cur NOT IN (SELECT alias FROM named)"""
+REPAIRED_ALIAS_REFRESH_SQL = FACT_ED_WAIT_SQL.replace("LEFT JOIN hospital_aliases a", f"LEFT JOIN ({_REPAIRED}) a")
+
+
+def _present(name: str) -> str:
+    return f"""SELECT hospital_key, {name} FROM (
+  SELECT hospital_key, {name}, row_number() OVER (PARTITION BY hospital_key ORDER BY {name} = '', count(*) DESC, {name}) AS rn
+  FROM f WHERE (hospital_key, reporting_period) IN (SELECT hospital_key, max(reporting_period) FROM f GROUP BY 1)
+  GROUP BY hospital_key, {name}) WHERE rn = 1"""
+
+
+_MEASURES = MART_HOSPITAL_MONTH_SQL[MART_HOSPITAL_MONTH_SQL.index("max(CASE") : MART_HOSPITAL_MONTH_SQL.index("FROM (")]
+RESTATED_MART_SQL = f"""
+WITH f AS ({FACT_ED_WAIT_SQL}), m AS (SELECT hospital_key, any_value(hospital_name) AS hospital_name, reporting_period, {_MEASURES} FROM f GROUP BY hospital_key, reporting_period)
+SELECT hospital_key, hospital_name, oh_region, peer_group, reporting_period, CAST(strptime(reporting_period || '01', '%Y%m%d') AS DATE) AS period_date,
+       m.* EXCLUDE (hospital_key, hospital_name, reporting_period)
+FROM m JOIN ({_present('oh_region')}) USING (hospital_key) JOIN ({_present('peer_group')}) USING (hospital_key)"""
