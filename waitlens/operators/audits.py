@@ -25,7 +25,6 @@ from waitlens.operators.cleaning import (
 )
 from waitlens.operators.dedupe import best_row_struct, fact_order, keep_best
 from waitlens.operators.model import fact_table, valid_key_rows
-from waitlens.session import storage_root
 
 c = F.col
 LANDING = ("source_file", "line_no", "received_at")
@@ -106,21 +105,14 @@ def rejected_rows(raw: DataFrame, aliases: DataFrame, labels: DataFrame) -> Data
     """Every landed row that does not become the kept fact row of its key, with the reason.
 
     Among identical candidate rows the copy that landed first wins, so exactly
-    one landed row stands behind each fact row. The winner of each key is
-    picked with the pre-limited keep-best selection and the losers are found
-    with an anti-join on a row id, so no key's rows are ever sorted in one task.
+    one landed row stands behind each fact row. The winners are taken out of all
+    landed rows as from a multiset: repeated copies count, and no row needs an id.
     """
-    storage_root(raw.sparkSession)
-    # Row ids depend on partitioning, so they are fixed by a checkpoint before their two uses.
-    rows = staged_with_landing(raw, aliases, labels).withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    blank = rows.filter(c("hospital_key") == "").select(*LANDING, F.lit("blank_hospital").alias("reason"))
-    keyed = rows.filter(c("hospital_key") != "")
-    unparsed = keyed.filter(c("period_date").isNull()).select(*LANDING, F.lit("unparsed_period").alias("reason"))
-    candidates = valid_key_rows(keyed)
-    order = fact_order() + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc(), c("_row").asc()]
-    winners = keep_best(candidates, config.FACT_KEY, order).select("_row")
-    superseded = candidates.join(winners, "_row", "left_anti").select(*LANDING, F.lit("superseded").alias("reason"))
-    return blank.unionByName(unparsed).unionByName(superseded)
+    rows = staged_with_landing(raw, aliases, labels)
+    reason = F.when(c("hospital_key") == "", "blank_hospital").when(c("period_date").isNull(), "unparsed_period").otherwise("superseded")
+    order = fact_order() + [c("received_at").asc(), c("source_file").asc(), c("line_no").asc()]
+    winners = keep_best(valid_key_rows(rows.filter(c("hospital_key") != "")), config.FACT_KEY, order)
+    return rows.select(*LANDING, reason.alias("reason")).exceptAll(winners.select(*LANDING, F.lit("superseded").alias("reason")))
 
 
 def arrival_month():

@@ -288,7 +288,7 @@ def dashboard_request_kpis(requests: DataFrame, mart: DataFrame) -> DataFrame:
     )
     all_regions = c("_req_region").isNull() | (c("_req_region") == "") | (F.lower("_req_region") == config.ALL_REGIONS.lower())
     req = req.withColumn("_all", all_regions).withColumn("_req_lower", F.lower("_req_region"))
-    # Month labels are bounded by the calendar.
+    # Months and their labels are bounded by the calendar, so a month that most requests name fills no task.
     req = req.join(regions, (~c("_all")) & (c("_req_lower") == c("_region_lower")), "left")
     req = req.join(F.broadcast(labels), c("_label_req") == c("_label"), "left")
     req = req.join(F.broadcast(latest), c("_label_req").isNull(), "left")
@@ -302,7 +302,7 @@ def dashboard_request_kpis(requests: DataFrame, mart: DataFrame) -> DataFrame:
     req = req.join(
         one_region, (~c("_all")) & (c("month_used") == c("_m")) & (F.lower("region_used") == c("_r")), "left"
     ).drop("_m", "_r")
-    req = req.join(by_month, c("_all") & (c("month_used") == c("_m")), "left").drop("_m")
+    req = req.join(F.broadcast(by_month), c("_all") & (c("month_used") == c("_m")), "left").drop("_m")
 
     def pick(name: str):
         return F.when(c("_all"), c(name)).otherwise(c("r" + name))

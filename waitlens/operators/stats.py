@@ -1,9 +1,11 @@
 """Distribution statistics: exact and approximate percentiles, distinct counts,
-robust anomaly scores and stratified review samples."""
+robust anomaly scores, confidence bands and stratified review samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waitlens import config
@@ -73,6 +75,39 @@ def wait_anomaly_flags(fact: DataFrame, threshold: float = ANOMALY_Z) -> DataFra
     return scored.filter(F.abs(c("z")) > threshold).select("hospital_key", "reporting_period", "avg_hours", "med", "mad", "z")
 
 
+def poisson_draw(*keys: Column) -> Column:
+    """A Poisson(1) number that depends on `keys` alone, so it survives re-runs and any partitioning."""
+    uniform = F.pmod(F.xxhash64(*keys), F.lit(1 << 53)) / float(1 << 53)
+    at_most = [sum(math.exp(-1) / math.factorial(i) for i in range(k + 1)) for k in range(12)]
+    return sum((F.when(uniform >= p, 1).otherwise(0) for p in at_most[1:]), F.when(uniform >= at_most[0], 1).otherwise(0))
+
+
+def wait_confidence_bands(fact: DataFrame, replicates: int = 200, level: float = 0.95) -> DataFrame:
+    """Monthly volume-weighted wait to physician with a bootstrap band around it.
+
+    Each replicate counts every hospital of a month a Poisson(1) number of times, as
+    drawing hospitals with replacement would, and the band holds the middle `level` of
+    the replicates' weighted waits. All replicates are summed in one aggregation, which
+    keeps a row per month and replicate on the map side. Rows lacking hours or volume
+    take no part; a month whose volume is 0 has no wait and no band.
+    """
+    sums = [F.sum(c("_times") * c("avg_hours") * c("patient_volume")).alias("_wv"), F.sum(c("_times") * c("patient_volume")).alias("_v")]
+    rows = phys_rows(fact).filter(c("avg_hours").isNotNull() & c("patient_volume").isNotNull())
+    rows = rows.select("hospital_key", "reporting_period", "avg_hours", "patient_volume")
+    rows = rows.withColumn("_replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates))))
+    # Replicate 0 is the data as they are.
+    times = F.when(c("_replicate") == 0, 1).otherwise(poisson_draw(c("hospital_key"), c("reporting_period"), c("_replicate")))
+    waits = rows.withColumn("_times", times).groupBy("reporting_period", "_replicate").agg(*sums, F.count("*").alias("_n"))
+    waits = waits.withColumn("_wait", F.try_divide("_wv", "_v"))
+    drawn = F.when(c("_replicate") > 0, c("_wait"))
+    return waits.groupBy("reporting_period").agg(
+        F.max(F.when(c("_replicate") == 0, c("_wait"))).alias("avg_wait"),
+        F.percentile(drawn, (1 - level) / 2).alias("lower"),
+        F.percentile(drawn, (1 + level) / 2).alias("upper"),
+        F.max("_n").alias("hospitals"),
+    )
+
+
 def review_sample(fact: DataFrame, per_region: int = 20, seed: int = 7) -> DataFrame:
     """A random sample of fact rows drawn separately in each region for manual review.
 

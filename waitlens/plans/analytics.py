@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.operators import levels, stats, timeseries
+from waitlens.operators import levels, reach, stats, timeseries
 from waitlens.plans.model import fact_of, staging_of
+from waitlens.session import job_dir
+from waitlens.sources.store import overwrite_table
+from waitlens.sources.tables import Landing
 
 
 def hospital_rank_within_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,19 @@ def approx_distinct_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_distinct_hospitals(staging_of(spark, data_dir))
 
 
+def stored_hospital_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each arrival day's hospitals; estimate from them how many reported over the month, quarter and year up to each month's end."""
+    land = Landing(spark, data_dir)
+    daily = reach.daily_hospital_sketches(land.extract, land.aliases)
+    sketches = overwrite_table(daily, f"{job_dir(spark, 'stored_hospital_sketches', data_dir)}/daily")
+    return reach.hospitals_heard_from(sketches, reach.trailing_ranges(sketches, (30, 91, 365)))
+
+
+def wait_confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly weighted wait with a 95% band, to tell a real change from a change in who reported."""
+    return stats.wait_confidence_bands(fact_of(spark, data_dir))
+
+
 def wait_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospital-months far from the hospital's own typical wait."""
     return stats.wait_anomaly_flags(fact_of(spark, data_dir))
