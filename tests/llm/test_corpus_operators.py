@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -200,6 +201,37 @@ def test_license_phrases_and_notices(spark, odd_docs):
     assert licenses.find_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_whole_notices_from_a_table(spark):
+    notice = words(11, 200)  # made up for the test, as are its changed copies
+    parts = notice.split()
+    texts = [
+        f"intro {notice.upper()} outro",
+        " ".join(w for i, w in enumerate(parts) if i % 40),
+        " ".join(parts[:60]),
+        " ".join(reversed(parts)),
+        None,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    notices = spark.createDataFrame([(notice, "house", 1)] * 2 + [("word", "one", 2), (None, "none", 3), ("two words", None, 4)], "text string, label string, pairs int")
+    got = {r.doc_id: (r.labels, r.n_base) for r in licenses.find_licenses(docs, notices).collect()}
+    assert got == {0: ("house", 0), 1: ("house", 0), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
+    assert licenses.find_licenses(docs.limit(0), notices).isEmpty()
+
+
+def test_license_phrases_match_a_plain_search(spark, odd_dir):
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text")
+    expected = []
+    for doc_id, text in docs.collect():
+        lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(own)) if own[i : i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        expected.append((doc_id, len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))))
+    got = licenses.find_licenses(docs).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels").collect()
+    assert sorted(map(repr, expected)) == sorted(repr(tuple(r)) for r in got)
+    assert any(e[2] for e in expected)
+
+
 def test_benchmark_items_with_edits_are_found(spark, odd_docs):
     item = "Which river runs past the old stone market and under seven green lamps?"
     texts = [f"{words(1, 20)}\n{item}\n{words(2, 20)}", f"x {item.replace('old', 'odd').replace('seven', 'sevn')} y", item.lower().replace(" ", "\n"), words(5, 300), item[:40]]

@@ -47,23 +47,34 @@ def words_of(text) -> F.Column:
     return F.array_remove(F.split(lower, SEPARATORS), "")
 
 
-def template_pairs(spark, notice_share: float) -> DataFrame:
+def word_pairs(words: F.Column) -> F.Column:
+    """Every word with the next one; the last has none."""
+    return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
+
+
+def template_pairs(spark, notices: DataFrame | None, notice_share: float) -> DataFrame:
     """Word pairs of all templates: `first`, `second`, `position`, `template`, `label`, `phrase`, `slack` (words a notice may gain or lose), `needed` (pairs), `pairs`.
 
     Pairs of short words alone are left out of long notices, as they stand in any text.
     """
-    rows = []
-    for number, (wording, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
-        words = wording.split()
-        pairs = [(a, b, i) for i, (a, b) in enumerate(zip(words, words[1:])) if len(words) < 5 or max(len(a), len(b)) > 4]
-        exact = len(words) < 5
-        needed = len(pairs) if exact else max(3, round(notice_share * len(pairs)))
-        rows += [(a, b, i, number, label, number < len(PHRASES), 0 if exact else 3, needed, len(pairs)) for a, b, i in pairs]
-    schema = "first string, second string, position int, template int, label string, phrase boolean, slack int, needed int, pairs int"
-    return literal_rows(spark, rows, spark.createDataFrame([], schema).schema)
-
-
-def find_licenses(docs: DataFrame, notice_share: float = 0.5) -> DataFrame:
+    schema = "text string, label string, phrase boolean"
+    known = [(*item, True) for item in PHRASES.items()] + [(*item, False) for item in NOTICES.items()]
+    templates = literal_rows(spark, known, spark.createDataFrame([], schema).schema)
+    if notices is not None:
+        templates = templates.union(notices.select(F.col("text").cast("string"), F.col("label").cast("string"), F.lit(False)))
+    templates = templates.where("label is not null").select(
+        F.xxhash64("text", "label", "phrase").alias("template"), "label", "phrase", words_of(F.col("text")).alias("words")
+    )
+    short = F.size("words") < 5
+    placed = F.transform(word_pairs(F.col("words")), lambda pair, i: F.struct(pair["word"].alias("first"), pair["next"].alias("second"), i.alias("position")))
+    telling = F.filter(placed, lambda p: p["second"].isNotNull() & (short | (F.greatest(F.length(p["first"]), F.length(p["second"])) > 4)))
+    counted = templates.withColumn("telling", telling).withColumn("pairs", F.size("telling"))
+    needed = F.when(short, F.col("pairs")).otherwise(F.greatest(F.lit(3), F.bround(notice_share * F.col("pairs")).cast("int")))
+    slack = F.when(short, 0).otherwise(3)
+    return counted.select("template", "label", "phrase", slack.alias("slack"), needed.alias("needed"), "pairs", F.inline("telling"))
+
+
+def find_licenses(docs: DataFrame, notices: DataFrame | None = None, notice_share: float = 0.5) -> DataFrame:
     """Licence phrases and notices in every row's whole `text`.
 
     Returns `doc_id`, `n_words`, `n_base` (places of phrases), `first_word` and
@@ -72,22 +83,28 @@ def find_licenses(docs: DataFrame, notice_share: float = 0.5) -> DataFrame:
     comma-joined) and `score`, the largest share of a template found. A notice
     counts once `notice_share` of its telling word pairs are found.
 
+    `notices` (`text`, `label`) names further notices of any length, such as whole
+    licence texts; those without a label or with fewer than two words are never found.
+
     A missing text is empty: no words, no labels, score 0. Repeated rows each
     get the same result; other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    pairs = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("next"))
     placed = texts.select("doc_id", "version", words_of(F.col("text")).alias("words"))
-    placed = placed.select("doc_id", "version", F.posexplode(pairs).alias("at", "pair")).select("doc_id", "version", "at", "pair.*")
-    templates = template_pairs(docs.sparkSession, notice_share).withColumn("hash", F.xxhash64("first", "second"))
-    hits = placed.withColumn("hash", F.xxhash64("word", "next")).join(F.broadcast(templates), "hash").where("word = first and next = second")
+    placed = placed.select("doc_id", "version", F.posexplode(word_pairs(F.col("words"))).alias("at", "pair")).select("doc_id", "version", "at", "pair.*")
+    templates = template_pairs(docs.sparkSession, notices, notice_share).withColumn("hash", F.xxhash64("first", "second"))
+    if notices is None:  # a given table may have any size, so Spark chooses the join
+        templates = F.broadcast(templates)
+    hits = placed.withColumn("hash", F.xxhash64("word", "next")).join(templates, "hash").where("word = first and next = second")
     source, same = ["doc_id", "version"], ["template", "label", "phrase", "slack", "needed", "pairs"]
-    bit = F.expr("shiftleft(1L, position)")
-    votes = hits.groupBy(*source, *same, (F.col("at") - F.col("position")).alias("diagonal")).agg(F.bit_or(bit).alias("covered"))
+    # The covered positions of a template are the bits of one number per 64 of them.
+    bit, block = F.expr("shiftleft(1L, position % 64)"), F.expr("position div 64").alias("block")
+    votes = hits.groupBy(*source, *same, block, (F.col("at") - F.col("position")).alias("diagonal")).agg(F.bit_or(bit).alias("covered"))
     along = Window.partitionBy(*source, "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack"), F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
-    spans = spans.groupBy(*source, *same, "span").agg(F.min("diagonal").alias("start"), F.bit_count(F.bit_or("covered")).alias("covered"))
+    spans = spans.groupBy(*source, *same, "span", "block").agg(F.min("diagonal").alias("start"), F.bit_count(F.bit_or("covered")).alias("covered"))
+    spans = spans.groupBy(*source, *same, "span").agg(F.min("start").alias("start"), F.sum("covered").alias("covered"))
     found = spans.where("covered >= needed")
     phrase = F.col("phrase")
     labels = lambda kept: F.array_join(F.array_sort(F.collect_set(kept)), ",")
