@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from oracle import normalise
 from waitlens import config
 from waitlens.functions.text import blank_if_null, utrim
-from waitlens.operators import model
+from waitlens.operators import audits, model
 from waitlens.operators.cleaning import clean_extract
 from waitlens.operators.upsert import merge_into_fact, refresh_mart, touched_months
 from waitlens.plans.model import staging_of
@@ -118,3 +119,17 @@ def test_full_refresh_twice_gives_the_same_tables(spark, sf_small):
     assert {name: rows(t) for name, t in second.tables.items()} == first_rows
     assert rows(second.checks) == first_checks
     assert second.exit_code == first.exit_code
+
+
+def test_only_impossible_shares_contradict_the_mean(spark):
+    """Means and shares taken from single waits always go together; shares moved beyond what the mean allows do not."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(200):
+        target, waits = float(rng.choice([2, 4, 8])), rng.choice([0.0, 1.0, 3.9, 4.0, 9.0, 72.0], rng.integers(1, 12))
+        rows.append((f"h{i}", "202401", "x", float(waits.mean()), target, float((waits <= target).mean() * 100)))
+    rows += [("low", "202401", "x", 1.0, 4.0, 70.0), ("high", "202401", "x", 38.0, 4.0, 55.0), ("edge", "202401", "x", 1.0, 4.0, 75.0)]
+    rows += [("h", "1", "x", None, 4.0, 70.0), ("h", "2", "x", 1.0, None, 0.0), ("h", "3", "x", 1.0, 0.0, 0.0), ("h", "4", "x", 1.0, 4.0, None)]
+    schema = "hospital_key string, reporting_period string, indicator_code string, avg_hours double, target_hours double, pct_within_target double"
+    found = audits.contradictory_target_shares(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.hospital_key, r.least_pct, r.greatest_pct) for r in found} == {("low", 75.0, 100.0), ("high", 0.0, 50.0)}

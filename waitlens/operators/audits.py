@@ -366,3 +366,19 @@ def feed_reconciliation(legacy_raw: DataFrame, raw: DataFrame, aliases: DataFram
         .otherwise("differ")
     )
     return joined.select(*config.FACT_KEY, status.alias("status"), c("l_avg_hours").alias("legacy_hours"), c("x_avg_hours").alias("extract_hours"))
+
+
+def contradictory_target_shares(fact: DataFrame, slack: float = 0.5) -> DataFrame:
+    """Fact rows whose share of patients within the target cannot go with their mean hours.
+
+    No patient waits less than nothing or longer than the longest plausible stay. So a mean
+    below the target leaves a least share within it, and a mean above it a greatest one,
+    whatever the single waits are. `slack` allows for rounded figures, in percent points.
+    Rows without hours, share or a usable target are left out.
+    """
+    longest = F.lit(config.HOURS_RANGE[1])
+    least = F.greatest(F.lit(0.0), 100 * (1 - c("avg_hours") / c("target_hours")))
+    greatest = F.least(F.lit(100.0), 100 * (longest - c("avg_hours")) / (longest - c("target_hours")))
+    usable = fact.where((c("target_hours") > 0) & (c("target_hours") < longest) & c("avg_hours").isNotNull())
+    bounded = usable.select(*config.FACT_KEY, "avg_hours", "target_hours", "pct_within_target", least.alias("least_pct"), greatest.alias("greatest_pct"))
+    return bounded.where((c("pct_within_target") < c("least_pct") - slack) | (c("pct_within_target") > c("greatest_pct") + slack))

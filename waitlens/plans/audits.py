@@ -11,7 +11,7 @@ from waitlens.operators.cleaning import clean_extract
 from waitlens.operators.lookups import alias_chain_closure as close_alias_chains
 from waitlens.operators.model import fact_table
 from waitlens.operators.suggestions import alias_suggestions as suggest_aliases
-from waitlens.plans.model import staging_of
+from waitlens.plans.model import fact_of, staging_of
 from waitlens.session import job_dir
 from waitlens.sources.fixed_width import scan_fixed_width
 from waitlens.sources.store import overwrite_table
@@ -164,3 +164,8 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the values of each numeric column moved from one arrival month to the next."""
     land = Landing(spark, data_dir)
     return drift.column_drift(clean_extract(land.extract, land.aliases, land.labels, keep=["received_at"]))
+
+
+def contradictory_target_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose hours and share within target cannot both be right, to be asked about at the hospital."""
+    return audits.contradictory_target_shares(fact_of(spark, data_dir))

@@ -270,3 +270,9 @@ SELECT c.column_name, c.indicator_code, c.arrival_month, any_value(m.previous_mo
        max(abs(a / m.n - b / m.previous_n)) AS distance
 FROM cumulative c JOIN m ON m.column_name = c.column_name AND m.indicator_code = c.indicator_code AND m.month = c.arrival_month
 GROUP BY c.column_name, c.indicator_code, c.arrival_month"""
+
+CONTRADICTORY_TARGET_SHARES_SQL = f"""
+SELECT * FROM (SELECT hospital_key, reporting_period, indicator_code, avg_hours, target_hours, pct_within_target,
+                      greatest(0, 100 * (1 - avg_hours / target_hours)) AS least_pct, least(100, 100 * (72 - avg_hours) / (72 - target_hours)) AS greatest_pct
+               FROM ({FACT_ED_WAIT_SQL}) WHERE target_hours > 0 AND target_hours < 72 AND avg_hours IS NOT NULL)
+WHERE pct_within_target < least_pct - 0.5 OR pct_within_target > greatest_pct + 0.5"""
