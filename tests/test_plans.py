@@ -42,6 +42,11 @@ def test_month_is_filtered_before_the_best_rows_are_chosen(spark, sf_small):
     assert plan.rindex("202303") > plan.rindex("Window")
 
 
+def test_preview_figures_come_from_one_stored_mart(spark, sf_small):
+    files = dashboard.dashboard_preview_figures(spark, sf_small).inputFiles()
+    assert files and all("/mart_hospital_month/" in f for f in files), "no figure cleans the extract again"
+
+
 def test_detail_table_order_and_columns(spark, sf_small):
     table = dashboard.detail_table(spark, sf_small)
     assert table.columns == ["Hospital", "Region", "Wait (hrs)", "Low-urgency LOS (hrs)", "% within target", "Volume"]

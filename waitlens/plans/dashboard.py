@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from waitlens.operators import reports
 from waitlens.operators.model import fact_table, mart_table
 from waitlens.plans.model import fact_of, mart_of, staging_of
+from waitlens.session import job_dir
+from waitlens.sources.store import overwrite_table
 from waitlens.sources.tables import Landing
 
 # The region and months the fixed dashboard views show.
@@ -25,6 +27,11 @@ def latest_mart_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_table(fact_table(dated.join(F.broadcast(latest), "reporting_period", "left_semi")))
 
 
+def stored_mart_of(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The mart, stored for a job that takes several figures from it, so that the extract is cleaned once and not per figure."""
+    return overwrite_table(mart_of(spark, data_dir), f"{job_dir(spark, job, data_dir)}/mart_hospital_month")
+
+
 def weighted_wait_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-weighted wait to physician over rows reporting both wait and volume."""
     return reports.weighted_wait_paired(mart_of(spark, data_dir))
@@ -153,7 +160,7 @@ def mart_grain_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_preview_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure of the static dashboard preview: trend, longest waits, KPI tiles, region bars."""
-    return reports.preview_figures(mart_of(spark, data_dir))
+    return reports.preview_figures(stored_mart_of(spark, data_dir, "dashboard_preview_figures"))
 
 
 def dashboard_slice_view(spark: SparkSession, data_dir: str) -> DataFrame:
