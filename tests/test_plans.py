@@ -47,6 +47,11 @@ def test_preview_figures_come_from_one_stored_mart(spark, sf_small):
     assert files and all("/mart_hospital_month/" in f for f in files), "no figure cleans the extract again"
 
 
+def test_slice_view_comes_from_one_stored_mart(spark, sf_small):
+    files = dashboard.dashboard_slice_view(spark, sf_small).inputFiles()
+    assert files and all("/mart_hospital_month/" in f for f in files), "no figure cleans the extract again"
+
+
 def test_detail_table_order_and_columns(spark, sf_small):
     table = dashboard.detail_table(spark, sf_small)
     assert table.columns == ["Hospital", "Region", "Wait (hrs)", "Low-urgency LOS (hrs)", "% within target", "Volume"]

@@ -165,7 +165,7 @@ def dashboard_preview_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_slice_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """One interactive view for the chosen region and month: KPIs, regional trend, ranking and detail."""
-    return reports.slice_view(mart_of(spark, data_dir), SLICE_REGION, SUMMARY_MONTH)
+    return reports.slice_view(stored_mart_of(spark, data_dir, "dashboard_slice_view"), SLICE_REGION, SUMMARY_MONTH)
 
 
 def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
