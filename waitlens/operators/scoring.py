@@ -20,6 +20,7 @@ from waitlens import config
 from waitlens.functions.numbers import coerce_number, is_blank, parse_percent
 from waitlens.operators.audits import due_at
 from waitlens.operators.cleaning import clean_extract
+from waitlens.operators.matching import rows_with_keys
 from waitlens.functions.text import utrim
 from waitlens.session import storage_root
 
@@ -88,8 +89,7 @@ def suspect_submission_scores(
     reviews: DataFrame, raw: DataFrame, aliases: DataFrame, labels: DataFrame, split_at: str = "2024-01-01"
 ) -> DataFrame:
     """Train on reviews of lines received before `split_at`; score the reviews of later lines."""
-    asked = reviews.select("source_file", "line_no").distinct()
-    lines = raw.join(asked, ["source_file", "line_no"], "left_semi").dropDuplicates(["source_file", "line_no"])
+    lines = rows_with_keys(raw, reviews, ["source_file", "line_no"]).dropDuplicates(["source_file", "line_no"])
     faults = line_faults(lines, aliases, labels)
     # The optimiser passes over its input many times, so the reviewed lines are checkpointed once.
     storage_root(reviews.sparkSession)
